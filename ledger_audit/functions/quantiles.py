@@ -63,18 +63,21 @@ def exact_quantile(
     column: Column | str,
     q: float,
     *,
+    count: int | None = None,
     slice_rows: int = EXACT_SLICE_ROWS,
 ) -> float | None:
     """Exact interpolated ``q`` quantile of the non-null values of ``column``.
 
     Returns ``None`` when there is no value. Values must be numeric and free of
-    NaN (see :func:`ledger_audit.functions.columns.amount_value`).
+    NaN (see :func:`ledger_audit.functions.columns.amount_value`). Pass
+    ``count``, the number of non-null values, when it is already known to save
+    a pass.
     """
     if not 0.0 <= q <= 1.0:
         raise ValueError(f"quantile must be within [0, 1], got {q}")
     x = F.col(column) if isinstance(column, str) else column
     values = df.select(x.cast("double").alias("x")).where(F.col("x").isNotNull())
-    n = values.count()
+    n = values.count() if count is None else int(count)
     if n == 0:
         return None
     h = q * (n - 1)

@@ -73,9 +73,9 @@ class AuditContext:
         require_columns(df, [*INVOICE_FIELDS, *s.by])
         require_types(df)
         self.df = df
-        self.vendors = vendor_stats(df, s.by)
         self.group_thresholds: DataFrame | None = None
         if s.by:
+            self.vendors = vendor_stats(df, s.by)
             self.amount_threshold = None
             self.frequency_threshold = None
             self.n_vendors = None
@@ -83,9 +83,27 @@ class AuditContext:
             counts = grouped_exact_quantile(self.vendors, s.by, "n", s.quantile, "frequency_threshold")
             self.group_thresholds = amounts.join(counts, list(s.by), "full_outer")
         else:
-            self.amount_threshold = exact_quantile(df, amount_value(df), s.quantile)
-            self.n_vendors = self.vendors.count()
-            self.frequency_threshold = exact_quantile(self.vendors, "n", s.quantile)
+            # One aggregate over the vendor column (null vendor included) gives
+            # the vendor table, its size and the number of amounts; it is
+            # cached because every rule reads it.
+            per_vendor = (
+                df.groupBy("vendor")
+                .agg(
+                    F.count(F.lit(1)).alias("n"),
+                    F.count(amount_value(df)).alias("n_amounts"),
+                    F.avg(amount_value(df)).alias("mean_amount"),
+                )
+                .cache()
+            )
+            sizes = per_vendor.agg(
+                F.count_if(F.col("vendor").isNotNull()).alias("vendors"),
+                F.sum("n_amounts").alias("amounts"),
+            ).first()
+            self.vendors = per_vendor.where(F.col("vendor").isNotNull()).select("vendor", "n", "mean_amount")
+            self.n_vendors = int(sizes.vendors)
+            amounts = int(sizes.amounts or 0)
+            self.amount_threshold = exact_quantile(df, amount_value(df), s.quantile, count=amounts)
+            self.frequency_threshold = exact_quantile(self.vendors, "n", s.quantile, count=self.n_vendors)
 
     # Per-row pieces -----------------------------------------------------
 

@@ -94,7 +94,8 @@ def load_ledger(spark: SparkSession, tables: str) -> LedgerLoad:
     """Parse the ledger folder's CSV export lines against its manifest."""
     lines = spark.read.parquet(f"{tables}/ledger_lines.parquet")
     manifest = spark.read.parquet(f"{tables}/ledger_files.parquet")
-    return load_exports(lines, manifest)
+    checkpoint_root(spark)
+    return load_exports(lines, manifest, stage=True)
 
 
 def load_ledger_exports(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
@@ -116,7 +117,6 @@ def ledger_export_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _staged_records(spark: SparkSession, tables: str) -> DataFrame:
-    checkpoint_root(spark)
     return load_ledger(spark, tables).records.checkpoint(eager=True)
 
 

@@ -180,16 +180,26 @@ class LedgerLoad:
     rejects: DataFrame
 
 
-def load_exports(lines: DataFrame, manifest: DataFrame | None = None, chunk_lines: int = CHUNK_LINES) -> LedgerLoad:
+def load_exports(
+    lines: DataFrame,
+    manifest: DataFrame | None = None,
+    chunk_lines: int = CHUNK_LINES,
+    *,
+    stage: bool = False,
+) -> LedgerLoad:
     """Parse exports into typed records, rejecting any file with a broken record.
 
     ``records``: ``file_id``, ``line_no`` (first physical line), ``invoice_id``
     BIGINT, ``vendor``, ``amount`` DOUBLE, ``date`` (text), ``description``,
     for accepted files only. ``rejects``: ``file_id``, ``reason`` and the first
     offending ``line_no``; with a ``manifest`` (``file_id`` per listed file),
-    listed files without lines are rejected as ``missing``.
+    listed files without lines are rejected as ``missing``. With ``stage`` the
+    parsed records are checkpointed once (reliably, under the session's
+    checkpoint folder), so reading both outputs parses the lines once.
     """
     parsed = parse_records(assemble_records(lines, chunk_lines))
+    if stage:
+        parsed = parsed.checkpoint(eager=True)
     header = parsed.where(F.col("line_no") == 1).select("file_id", F.col("_header_ok").alias("_ok"))
     files = lines.select("file_id").distinct()
     bad_header = (
