@@ -52,11 +52,8 @@ def _sources(df: DataFrame, n: int, seed: int, purpose: str) -> DataFrame:
     """The ``n`` distinct invoice numbers with the smallest draw, with rank ``_r``."""
     ids = df.select("invoice_id").distinct().select("invoice_id", uniform_draw(seed, purpose, "invoice_id").alias("_u"))
     top = ids.orderBy("_u", "invoice_id").limit(n)
-    return top.select(
-        F.col("invoice_id").alias("_src"),
-        "_u",
-        F.row_number().over(Window.orderBy("_u", "_src")).alias("_r"),
-    )
+    ranked = top.withColumn("_r", F.row_number().over(Window.orderBy("_u", "invoice_id")))
+    return ranked.select(F.col("invoice_id").alias("_src"), "_u", "_r")
 
 
 def _one_row_per_source(df: DataFrame, sources: DataFrame) -> DataFrame:
