@@ -210,6 +210,7 @@ __all__ = [
     "duplicate_groups",
     "fault_recall",
     "flag_amount_deviation",
+    "fraud_pattern_model",
     "flag_anomalies",
     "flag_duplicates",
     "flag_frequent_vendors",
@@ -233,3 +234,10 @@ __all__ = [
     "vendor_mean_amount",
     "vendor_risk_summary",
 ]
+
+
+def fraud_pattern_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Every invoice with a learned ``risk_score`` (trained on a fault-seeded copy)."""
+    from ledger_audit.operators.model import fraud_pattern_scores
+
+    return fraud_pattern_scores(invoices_table(spark, tables))
