@@ -19,6 +19,7 @@ from ledger_audit.operators.report import (
     findings,
     invoice_risk_labels,
     monthly_risk_counts,
+    preview,
     risk_distribution,
     risk_report,
     sort_report,
@@ -71,6 +72,7 @@ __all__ = [
     "inject_outliers",
     "invoice_risk_labels",
     "monthly_risk_counts",
+    "preview",
     "risk_distribution",
     "risk_report",
     "seed_faults",

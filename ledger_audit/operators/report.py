@@ -69,6 +69,12 @@ def risk_report(
     return sort_report(findings(ctx.annotate(), ctx.df.columns), tiebreak)
 
 
+def preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows by invoice number (a per-task top-n, then one merge)."""
+    require_columns(df, ["invoice_id"])
+    return df.orderBy("invoice_id").limit(n)
+
+
 def risk_distribution(report: DataFrame) -> DataFrame:
     """Count and percentage share of findings per risk type, largest first.
 

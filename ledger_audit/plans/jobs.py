@@ -29,7 +29,7 @@ def read_invoices(spark: SparkSession, tables: str) -> DataFrame:
 
 def preview_invoices(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows by invoice number; copies fill separate places."""
-    return invoices_table(spark, tables).orderBy("invoice_id").limit(n)
+    return ops.preview(invoices_table(spark, tables), n)
 
 
 def flag_duplicates(spark: SparkSession, tables: str) -> DataFrame:

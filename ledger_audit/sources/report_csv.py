@@ -108,26 +108,34 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def read_transactions_csv(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
-    """Scan headed transaction CSV files into the five typed invoice fields.
-
-    Every column is read as text first; empty fields and the null tokens
-    become null in any column, then ``invoice_id`` is cast to BIGINT and
-    ``amount`` to DOUBLE (a value that does not cast stops the query under
-    ANSI mode). Extra columns stay text. ``multi_line`` allows quoted
-    newlines, which makes each file one split.
+    """Scan headed transaction CSV files; column names come from the header.
+
+    Every column is read as text; empty fields and the null tokens become null
+    in any column, text is not trimmed, blank lines are skipped and short rows
+    are padded with null. ``invoice_id`` is then cast to BIGINT and ``amount``
+    to DOUBLE, and a value that does not cast stops the query. A row with more
+    fields than the header also stops the query (Spark's reader would drop the
+    surplus silently): rows the reader marks as malformed are parsed again with
+    one spare column, and a filled spare is an error. ``multi_line`` allows
+    quoted newlines, which makes each file one split.
     """
-    raw = (
-        spark.read.options(**{**READ_OPTIONS, "multiLine": str(multi_line).lower(), "mode": "PERMISSIVE"})
-        .option("inferSchema", "false")
-        .option("nullValue", "\u0000")
-        .csv(path)
-    )
+    options = {**READ_OPTIONS, "multiLine": str(multi_line).lower(), "mode": "PERMISSIVE"}
+    names = spark.read.options(**options).csv(path).columns
+    corrupt = "_corrupt_record"
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField(corrupt, T.StringType())])
+    raw = spark.read.options(**options).option("columnNameOfCorruptRecord", corrupt).schema(schema).csv(path)
+    spare = T.StructType([T.StructField(f"_f{i}", T.StringType()) for i in range(len(names) + 1)])
+    reparsed = F.from_csv(F.col(corrupt), spare.simpleString(), {"quote": '"', "escape": '"'})
+    surplus = F.col(corrupt).isNotNull() & reparsed[f"_f{len(names)}"].isNotNull()
+    error = F.raise_error(F.concat(F.lit("record has more fields than the header: "), F.col(corrupt)))
     cols = []
-    for name in raw.columns:
+    for i, name in enumerate(names):
         c = F.when(F.col(name).isin(*NULL_TOKENS), F.lit(None)).otherwise(F.col(name))
         if name == "invoice_id":
             c = c.cast("long")
         elif name == "amount":
             c = c.cast("double")
+        if i == 0:
+            c = F.when(surplus, error).otherwise(c)
         cols.append(c.alias(name))
     return raw.select(*cols)
