@@ -24,20 +24,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledger_audit.session import path_exists
 from ledger_audit.sources.ledger_exports import load_exports
 
 FILES_PER_BATCH = 100
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], schema)
 
@@ -93,7 +87,7 @@ def ingest_new_exports(
             f"{state}/rejects"
         )
         spark.createDataFrame([(batch,)], "batch long").write.mode("append").parquet(f"{state}/done")
-    if not _exists(spark, f"{state}/ledger"):
+    if not path_exists(spark, f"{state}/ledger"):
         return spark.createDataFrame(
             [],
             "file_id long, line_no long, invoice_id long, vendor string, amount double, "
