@@ -81,6 +81,19 @@ def amount_value(df: DataFrame, column: str = "amount") -> Column:
     return c.cast("double")
 
 
+def amount_above(df: DataFrame, threshold: float, column: str = "amount") -> Column:
+    """``amount > threshold`` with NaN read as null, in a form Parquet can push down.
+
+    Spark orders NaN above every number, so the bare comparison is guarded
+    by ``NOT isnan``; the comparison itself reaches the scan as a filter.
+    """
+    c = F.col(column)
+    test = c > F.lit(threshold)
+    if is_fractional(df, column):
+        test = test & ~F.isnan(c)
+    return test
+
+
 def any_missing(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """True when any of ``columns`` (default: all) is null, or a float is NaN."""
     names = list(columns) if columns is not None else list(df.columns)

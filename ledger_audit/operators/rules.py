@@ -27,6 +27,7 @@ from ledger_audit.functions.columns import (
     DUPLICATE,
     DUPLICATE_KEYS,
     FLAG_COLUMNS,
+    amount_above,
     HIGH_FREQUENCY,
     INVOICE_FIELDS,
     MISSING_DATA,
@@ -189,9 +190,7 @@ class AuditContext:
             return self._from_flags(ANOMALY)
         if self.amount_threshold is None:
             return self._labelled(self.df.where(F.lit(False)), ANOMALY)
-        return self._labelled(
-            self.df.where(amount_value(self.df) > F.lit(self.amount_threshold)), ANOMALY
-        )
+        return self._labelled(self.df.where(amount_above(self.df, self.amount_threshold)), ANOMALY)
 
     def missing(self) -> DataFrame:
         s = self.settings
@@ -282,7 +281,7 @@ def flag_anomalies(df: DataFrame, q: float = 0.9) -> DataFrame:
 
     require_columns(df, INVOICE_FIELDS)
     threshold = amount_threshold_value(df, q)
-    rows = df.where(F.lit(False)) if threshold is None else df.where(amount_value(df) > F.lit(threshold))
+    rows = df.where(F.lit(False)) if threshold is None else df.where(amount_above(df, threshold))
     return rows.withColumn("risk_type", F.lit(ANOMALY))
 
 

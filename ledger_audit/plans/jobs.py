@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_audit import operators as ops
-from ledger_audit.functions.columns import ANOMALY, amount_value
+from ledger_audit.functions.columns import ANOMALY, amount_above
 from ledger_audit.operators.rules import AuditContext
 from ledger_audit.sources.invoices import validate_invoices
 
@@ -154,7 +154,7 @@ def approx_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     from ledger_audit.operators.stats import approx_amount_threshold_value
 
     t = approx_amount_threshold_value(df)
-    rows = df.where(F.lit(False)) if t is None else df.where(amount_value(df) > F.lit(t))
+    rows = df.where(F.lit(False)) if t is None else df.where(amount_above(df, t))
     return rows.withColumn("risk_type", F.lit(ANOMALY))
 
 
