@@ -78,9 +78,10 @@ def amount_trend(df: DataFrame, window: int = 5, *, block_rows: int = TREND_BLOC
     rows are range-sorted (so a busy day is split across tasks), each row gets
     its global position from per-partition counts, positions are cut into
     blocks of ``block_rows`` and the last ``window - 1`` rows of each block are
-    copied into the next one, so the window can run per block. The sorted,
-    numbered rows are checkpointed once, so positions do not depend on a
-    second evaluation of the sort.
+    copied into the next one, so the window can run per block. Blocks are
+    range-partitioned, so the result comes out in order without a second
+    sort. The sorted, numbered rows are checkpointed once, so positions do
+    not depend on a second evaluation of the sort.
     """
     require_columns(df, ["invoice_id", "date", "amount"])
     if window < 1:
@@ -118,11 +119,11 @@ def amount_trend(df: DataFrame, window: int = 5, *, block_rows: int = TREND_BLOC
         "*", (F.floor(F.col("_pos") / b) + 1).alias("_block"), F.lit(True).alias("_halo")
     )
     frame = Window.partitionBy("_block").orderBy("_pos").rowsBetween(-(window - 1), 0)
+    n_blocks = int(offsets.agg(F.max("_start")).first()[0] or 0) // block_rows + 2
+    blocks = own.unionByName(halo).repartitionByRange(n_blocks, "_block")
     return (
-        own.unionByName(halo)
-        .select("*", F.avg("_value").over(frame).alias("trend"))
+        blocks.select("*", F.avg("_value").over(frame).alias("trend"))
         .where(~F.col("_halo"))
-        .orderBy("_pos")
         .select("invoice_id", "date", "amount", "trend")
     )
 

@@ -22,7 +22,14 @@ from ledger_audit.functions.columns import (
     day_of,
     require_columns,
 )
-from ledger_audit.operators.rules import AuditContext, AuditSettings
+from ledger_audit.operators.rules import (
+    BROADCAST_KEYS,
+    AuditContext,
+    AuditSettings,
+    checked_broadcast,
+    duplicate_keys,
+    duplicate_match,
+)
 from ledger_audit.operators.stats import vendor_stats
 
 REPORT_SORT = ("risk_type", "vendor", "amount", "date")
@@ -162,23 +169,24 @@ def duplicate_groups(df: DataFrame, keys: Sequence[str] = DUPLICATE_KEYS) -> Dat
 
     ``excess_amount`` is the amount paid beyond the first invoice:
     ``amount * (distinct invoice numbers - 1)``. Copies of one invoice add rows
-    but no excess. Rows are first reduced to distinct (key, invoice number)
-    pairs, so the per-group step only sees distinct numbers.
+    but no excess. Only rows whose key repeats are kept (a semi-join against
+    the counted key table, broadcast when small), then reduced to distinct
+    (key, invoice number) pairs, so the per-group collection sees only the
+    distinct numbers of real groups.
     """
     require_columns(df, [*keys, "invoice_id"])
-    key_cols = [(amount_value(df, k) if k == "amount" else F.col(k)).alias(k) for k in keys]
+    repeated = checked_broadcast(duplicate_keys(df, keys), BROADCAST_KEYS)
+    base = df.withColumn("_a_amount", amount_value(df))
+    members = base.join(repeated, duplicate_match(base, repeated, keys, ()), "left_semi")
+    key_cols = [F.col("_a_amount" if k == "amount" else k).alias(k) for k in keys]
     pairs = (
-        df.select(*key_cols, "invoice_id")
+        members.select(*key_cols, "invoice_id")
         .groupBy(*keys, "invoice_id")
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    groups = (
-        pairs.groupBy(*keys)
-        .agg(
-            F.sum("_rows").alias("n_rows"),
-            F.array_sort(F.collect_list("invoice_id")).alias("invoice_ids"),
-        )
-        .where(F.col("n_rows") > 1)
+    groups = pairs.groupBy(*keys).agg(
+        F.sum("_rows").alias("n_rows"),
+        F.array_sort(F.collect_list("invoice_id")).alias("invoice_ids"),
     )
     excess = F.col("amount") * (F.size("invoice_ids") - 1).cast("double") if "amount" in keys else F.lit(None)
     return groups.select(*keys, "n_rows", "invoice_ids", excess.cast("double").alias("excess_amount"))

@@ -41,6 +41,8 @@ from ledger_audit.operators.stats import vendor_stats
 
 # Largest vendor table that is broadcast to the rows instead of shuffled.
 BROADCAST_VENDORS = 500_000
+# Largest table of repeated duplicate keys that is broadcast to the rows.
+BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,7 @@ class AuditContext:
         require_columns(df, [*INVOICE_FIELDS, *s.by])
         require_types(df)
         self.df = df
+        self._keys: DataFrame | None = None
         self.group_thresholds: DataFrame | None = None
         if s.by:
             self.vendors = vendor_stats(df, s.by)
@@ -129,11 +132,20 @@ class AuditContext:
         return side
 
     def duplicate_keys(self) -> DataFrame:
-        """Keys (within scope) shared by two or more rows, with their row counts."""
-        return duplicate_keys(self.df, self.settings.keys, self.settings.by)
+        """Keys (within scope) shared by two or more rows, with their row counts.
+
+        For a whole-table audit the key table is counted once (and cached);
+        under :data:`BROADCAST_KEYS` rows it is broadcast to the rows, above
+        that the rows are shuffled by key and adaptive execution splits a hot
+        key.
+        """
+        if self._keys is None:
+            keys = duplicate_keys(self.df, self.settings.keys, self.settings.by)
+            self._keys = keys if self.settings.by else checked_broadcast(keys, BROADCAST_KEYS)
+        return self._keys
 
     def _dup_condition(self, left: DataFrame, right: DataFrame) -> Column:
-        return _duplicate_match(left, right, self.settings.keys, self.settings.by)
+        return duplicate_match(left, right, self.settings.keys, self.settings.by)
 
     def annotate(self) -> DataFrame:
         """Every input row with one never-null boolean per rule."""
@@ -240,7 +252,16 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str] = DUPLICATE_KEYS, by: Sequ
     )
 
 
-def _duplicate_match(left: DataFrame, right: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Column:
+def checked_broadcast(df: DataFrame, limit: int) -> DataFrame:
+    """``df`` cached and counted; marked for broadcast when it has at most ``limit`` rows.
+
+    Above the limit the caller's join shuffles both sides instead.
+    """
+    df = df.cache()
+    return F.broadcast(df) if df.count() <= limit else df
+
+
+def duplicate_match(left: DataFrame, right: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Column:
     """Null-safe equality of a row (with ``_a_amount``) and a duplicate key."""
     conds = []
     for c in [*by, *keys]:
@@ -270,8 +291,8 @@ def flag_duplicates(df: DataFrame, keys: Sequence[str] = DUPLICATE_KEYS) -> Data
     """
     require_columns(df, [*INVOICE_FIELDS, *keys])
     base = df.withColumn("_a_amount", amount_value(df))
-    found = duplicate_keys(df, keys)
-    rows = base.join(found, _duplicate_match(base, found, keys, ()), "left_semi")
+    found = checked_broadcast(duplicate_keys(df, keys), BROADCAST_KEYS)
+    rows = base.join(found, duplicate_match(base, found, keys, ()), "left_semi")
     return rows.select(*[F.col(c) for c in df.columns], F.lit(DUPLICATE).alias("risk_type"))
 
 
