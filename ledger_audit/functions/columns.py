@@ -121,8 +121,9 @@ def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> C
 def day_of(df: DataFrame, column: str = "date") -> Column:
     """The invoice date as a ``DATE``.
 
-    Text must be a valid ``yyyy-MM-dd`` date; anything else stops the query
-    with an error that quotes the offending text. Null stays null.
+    Text must be a valid ``yyyy-MM-dd`` date (strictly, see :func:`valid_day`);
+    anything else stops the query with an error that quotes the offending
+    text. Null stays null.
     """
     dtype = df.schema[column].dataType
     c = F.col(column)
@@ -132,10 +133,9 @@ def day_of(df: DataFrame, column: str = "date") -> Column:
         return F.to_date(c)
     text = c.cast("string")
     parsed = F.try_to_date(text, "yyyy-MM-dd")
-    valid = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & parsed.isNotNull()
     return (
         F.when(c.isNull(), F.lit(None).cast("date"))
-        .when(valid, parsed)
+        .when(parsed.isNotNull(), parsed)
         .otherwise(
             F.raise_error(F.concat(F.lit("invalid invoice date, expected yyyy-MM-dd: "), text)).cast(
                 "date"
@@ -145,6 +145,9 @@ def day_of(df: DataFrame, column: str = "date") -> Column:
 
 
 def valid_day(column: str = "date") -> Column:
-    """True when a text date is a valid ``yyyy-MM-dd`` day (null for null)."""
-    text = F.col(column).cast("string")
-    return text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
+    """True when a text date is a valid ``yyyy-MM-dd`` day.
+
+    The pattern is strict: no missing zero padding, surrounding spaces,
+    other separators or impossible days such as 2025-02-30.
+    """
+    return F.try_to_date(F.col(column).cast("string"), "yyyy-MM-dd").isNotNull()

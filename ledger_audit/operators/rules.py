@@ -161,12 +161,9 @@ class AuditContext:
         keys = self.duplicate_keys()
         joined = joined.join(keys, self._dup_condition(joined, keys), "left")
         if s.by:
+            scoped = self.group_thresholds.select(*[F.col(b).alias(f"_t_{b}") for b in s.by], "amount_threshold")
             joined = joined.join(
-                F.broadcast(
-                    self.group_thresholds.select(
-                        *[F.col(b).alias(f"_t_{b}") for b in s.by], "amount_threshold"
-                    )
-                ),
+                checked_broadcast(scoped, BROADCAST_VENDORS),
                 _and_all([F.col(b) == F.col(f"_t_{b}") for b in s.by]),
                 "left",
             )

@@ -5,7 +5,8 @@ State lives in a folder of three Parquet tables plus the target:
 ``plan``
     Every listed file once, with the batch it belongs to. New files get new
     batch numbers after the largest planned one, in ``exported_at`` order then
-    ``file_id``. A planned batch never changes, so a batch that was cut off is
+    ``file_id``: the new files are range-partitioned in that order into runs
+    of about ``files_per_batch`` files and each run is a batch. A planned batch never changes, so a batch that was cut off is
     redone with exactly the same files.
 ``done``
     One row per finished batch, written after the batch's rows.
@@ -21,7 +22,9 @@ until none is left, so no file is skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_audit.session import path_exists
@@ -43,14 +46,19 @@ def _extend_plan(spark: SparkSession, manifest: DataFrame, state: str, files_per
     new = listed.join(plan.select("file_id"), "file_id", "left_anti")
     start = plan.agg(F.max("batch")).first()[0]
     start = -1 if start is None else int(start)
-    rank = F.row_number().over(Window.orderBy("exported_at", "file_id")) - 1
-    added = new.select(
+    count = new.count()
+    if count == 0:
+        return plan
+    # Range partitions of the new files in (exported_at, file_id) order are
+    # consecutive runs of about files_per_batch files; each becomes a batch.
+    runs = max(1, math.ceil(count / files_per_batch))
+    ordered = new.repartitionByRange(runs, "exported_at", "file_id")
+    added = ordered.select(
         "file_id",
         "exported_at",
-        (F.lit(start + 1) + F.floor(rank / F.lit(files_per_batch))).cast("long").alias("batch"),
+        (F.lit(start + 1) + F.spark_partition_id()).cast("long").alias("batch"),
     )
-    if not added.isEmpty():
-        added.write.mode("append").parquet(plan_path)
+    added.write.mode("append").parquet(plan_path)
     return spark.read.parquet(plan_path)
 
 
