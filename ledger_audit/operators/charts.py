@@ -80,7 +80,8 @@ def amount_trend(df: DataFrame, window: int = 5, *, block_rows: int = TREND_BLOC
     blocks of ``block_rows`` and the last ``window - 1`` rows of each block are
     copied into the next one, so the window can run per block. Blocks are
     range-partitioned, so the result comes out in order without a second
-    sort. The sorted, numbered rows are checkpointed once, so positions do
+    sort. A table of at most ``block_rows`` rows is a single block and takes
+    one window directly. The sorted, numbered rows are checkpointed once, so positions do
     not depend on a second evaluation of the sort.
     """
     require_columns(df, ["invoice_id", "date", "amount"])
@@ -94,7 +95,12 @@ def amount_trend(df: DataFrame, window: int = 5, *, block_rows: int = TREND_BLOC
         F.col("amount"),
         amount_value(df).alias("_value"),
     )
-    ordered = narrow.orderBy(F.asc_nulls_last("date"), F.asc("invoice_id"))
+    order = [F.asc_nulls_last("date"), F.asc("invoice_id")]
+    if narrow.count() <= block_rows:
+        # The whole table is one block: one window over at most block_rows rows.
+        frame = Window.orderBy(*order).rowsBetween(-(window - 1), 0)
+        return narrow.select("invoice_id", "date", "amount", F.avg("_value").over(frame).alias("trend"))
+    ordered = narrow.orderBy(*order)
     pid = F.spark_partition_id()
     tagged = ordered.select(
         "*",

@@ -228,7 +228,7 @@ def test_vendor_name_with_a_dot_in_the_matrix(spark):
 def test_malformed_date_stops_the_trend(spark):
     rows = [(1, "A", 1.0, "05/03/2025", "x")]
     with pytest.raises(Exception, match="05/03/2025"):
-        ops.amount_trend(spark.createDataFrame(rows, SCHEMA))
+        ops.amount_trend(spark.createDataFrame(rows, SCHEMA)).collect()
 
 
 def test_results_do_not_depend_on_partitioning(edge):
