@@ -13,7 +13,7 @@ from __future__ import annotations
 # the two thresholds of the rules.
 _BASE = """
 inv AS (
-  SELECT *, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a FROM invoices
+  SELECT *, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a FROM {source}
 ),
 amt_vals AS (SELECT a AS x, row_number() OVER (ORDER BY a) - 1 AS r FROM inv WHERE a IS NOT NULL),
 amt_p AS (
@@ -66,8 +66,10 @@ findings AS (
 _COLS = "invoice_id, vendor, amount, date, description, loaded_at"
 
 
-def _with(body: str) -> str:
-    return "WITH " + _BASE.strip() + "\n" + body.strip()
+def _with(body: str, source: str = "invoices", before: str = "") -> str:
+    """``body`` after the rule CTEs over ``source``; ``before`` adds CTEs ahead of them."""
+    head = (before.strip() + ",\n") if before else ""
+    return "WITH " + head + _BASE.strip().format(source=source) + "\n" + body.strip()
 
 
 DUPLICATE_ROWS = _with(f"SELECT {_COLS}, 'Duplicate' AS risk_type FROM flags WHERE is_duplicate")
@@ -160,6 +162,107 @@ TRAILING_MEAN = _with(
     "FROM inv"
 )
 
+# The uniform draw u(purpose, id): first 32 bits of md5('42:purpose:id') over 2^32.
+def _draw(purpose: str, key: str = "invoice_id") -> str:
+    return f"CAST(concat('0x', substr(md5('42:{purpose}:' || {key}), 1, 8)) AS BIGINT) / 4294967296.0"
+
+
+_BLANKED = f"""
+SELECT invoice_id, vendor,
+       CASE WHEN {_draw('amount')} < 0.02 THEN NULL ELSE amount END AS amount,
+       date,
+       CASE WHEN {_draw('description')} < 0.01 THEN NULL ELSE description END AS description,
+       loaded_at
+FROM invoices
+"""
+MISSING_INJECTED = _BLANKED.strip()
+
+
+def _appended(source: str, purpose: str, n: int, amount: str) -> str:
+    """Rows of ``source`` plus n copies of the sources with the smallest draw."""
+    return f"""
+SELECT * FROM {source}
+UNION ALL
+SELECT (SELECT max(invoice_id) FROM {source}) + s.r, c.vendor, {amount}, c.date, c.description, c.loaded_at
+FROM (
+  SELECT invoice_id, row_number() OVER (ORDER BY u, invoice_id) AS r FROM (
+    SELECT invoice_id, {_draw(purpose)} AS u FROM (SELECT DISTINCT invoice_id FROM {source})
+    ORDER BY u, invoice_id LIMIT {n})
+) s
+JOIN (SELECT DISTINCT ON (invoice_id) * FROM {source}) c ON c.invoice_id = s.invoice_id
+"""
+
+
+_OUTLIER_AMOUNT = f"round(80000 + {_draw('outlier_amount', 's.invoice_id')} * 120000, 2)"
+DUPLICATES_INJECTED = _appended("invoices", "duplicate", 150, "c.amount").strip()
+OUTLIERS_INJECTED = _appended("invoices", "outlier", 50, _OUTLIER_AMOUNT).strip()
+
+_SEEDED_CTES = f"""
+blanked AS ({_BLANKED}),
+with_dups AS ({_appended('blanked', 'duplicate', 150, 'c.amount')}),
+with_outliers AS ({_appended('with_dups', 'outlier', 50, _OUTLIER_AMOUNT)}),
+seeded AS (
+  SELECT w.*,
+    CASE
+      WHEN w.invoice_id > (SELECT max(invoice_id) FROM with_dups) THEN 'outlier'
+      WHEN w.invoice_id > (SELECT max(invoice_id) FROM invoices) THEN 'duplicate'
+      WHEN ({_draw('amount', 'w.invoice_id')} < 0.02 AND o.amount IS NOT NULL AND NOT isnan(o.amount))
+        OR ({_draw('description', 'w.invoice_id')} < 0.01 AND o.description IS NOT NULL) THEN 'missing'
+    END AS fault
+  FROM with_outliers w
+  LEFT JOIN (SELECT DISTINCT ON (invoice_id) * FROM invoices) o ON o.invoice_id = w.invoice_id
+)
+"""
+SEEDED_FAULTS = "WITH " + _SEEDED_CTES.strip() + "\nSELECT * FROM seeded"
+SEEDED_REPORT = _with(
+    f"SELECT {_COLS}, risk_type FROM findings "
+    "ORDER BY risk_type, vendor NULLS LAST, a NULLS LAST, date NULLS LAST, invoice_id",
+    source="(SELECT invoice_id, vendor, amount, date, description, loaded_at FROM seeded)",
+    before=_SEEDED_CTES,
+)
+FAULT_RECALL = _with(
+    """
+SELECT k.fault, count(f.fault) AS planted,
+  count(*) FILTER (WHERE (k.fault = 'duplicate' AND f.is_duplicate) OR (k.fault = 'missing' AND f.is_missing)
+                   OR (k.fault = 'outlier' AND f.is_anomaly)) AS caught,
+  CASE WHEN count(f.fault) > 0 THEN
+    count(*) FILTER (WHERE (k.fault = 'duplicate' AND f.is_duplicate) OR (k.fault = 'missing' AND f.is_missing)
+                     OR (k.fault = 'outlier' AND f.is_anomaly)) / count(f.fault) END AS recall
+FROM (VALUES ('duplicate'), ('missing'), ('outlier')) k(fault)
+LEFT JOIN flags f ON f.fault = k.fault
+GROUP BY k.fault ORDER BY k.fault
+""",
+    source="seeded",
+    before=_SEEDED_CTES,
+)
+WRITTEN_REPORT = _with(
+    "SELECT invoice_id, nullif(vendor, '') AS vendor, amount, nullif(date, '') AS date, "
+    "nullif(description, '') AS description, loaded_at, risk_type FROM findings "
+    "ORDER BY risk_type, vendor NULLS LAST, a NULLS LAST, date NULLS LAST, invoice_id"
+)
+ARRIVAL_DUPLICATES = """
+WITH kept AS (
+  SELECT DISTINCT ON (invoice_id) invoice_id, vendor,
+         CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount, date, loaded_at
+  FROM invoices
+),
+ranked AS (
+  SELECT *, row_number() OVER w AS n_seen, first_value(invoice_id) OVER w AS first_invoice_id
+  FROM kept WINDOW w AS (PARTITION BY vendor, amount, date ORDER BY loaded_at, invoice_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT invoice_id, vendor, amount, date, loaded_at, first_invoice_id, n_seen FROM ranked WHERE n_seen >= 2
+""".strip()
+LATE_AWARE_DENSITY = """
+WITH rows AS (
+  SELECT CAST(date AS DATE) AS day, vendor, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a,
+         loaded_at >= timezone('UTC', CAST(CAST(date AS DATE) + INTERVAL 31 DAY AS TIMESTAMP)) AS late
+  FROM invoices WHERE vendor IS NOT NULL AND date IS NOT NULL
+)
+SELECT day AS date, vendor, count(a) FILTER (WHERE NOT late) AS n, count(*) FILTER (WHERE late) AS n_late
+FROM rows GROUP BY day, vendor ORDER BY 1, 2
+""".strip()
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "read_invoices": VALIDATED_INVOICES,
@@ -186,4 +289,21 @@ BY_QUERY = {
     "audit_summary": AUDIT_OVERVIEW,
     "duplicate_groups": DOUBLE_PAYMENT_GROUPS,
     "monthly_risk_counts": MONTHLY_FINDINGS,
+    "inject_missing": MISSING_INJECTED,
+    "inject_duplicates": DUPLICATES_INJECTED,
+    "inject_outliers": OUTLIERS_INJECTED,
+    "seed_faults": SEEDED_FAULTS,
+    "audit_seeded_ledger": SEEDED_REPORT,
+    "fault_recall": FAULT_RECALL,
+    "full_audit": RISK_REPORT,
+    "write_risk_report": WRITTEN_REPORT,
+}
+
+# Streams whose final result has the same reference SQL as a batch query.
+STREAM_FINAL = {
+    "stream_vendor_frequency": VENDOR_COUNTS,
+    "stream_risk_report": RISK_REPORT,
+    "stream_risk_distribution": RISK_MIX,
+    "stream_duplicate_alerts": ARRIVAL_DUPLICATES,
+    "stream_vendor_day_density": LATE_AWARE_DENSITY,
 }

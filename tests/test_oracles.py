@@ -5,11 +5,12 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from ledger_audit.plans import jobs, oracles
+from ledger_audit.plans import audit, jobs, oracles
 from tests.conftest import as_rows, data_dir, same_bag
 
 ORDERED = {"vendor_frequency", "risk_report", "risk_distribution", "vendor_date_density",
-           "frequent_vendor_list", "amount_histogram", "preview_invoices"}
+           "frequent_vendor_list", "amount_histogram", "preview_invoices", "audit_seeded_ledger",
+           "full_audit", "write_risk_report", "fault_recall"}
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +28,8 @@ def duck(tables):
 
 @pytest.mark.parametrize("name", sorted(oracles.BY_QUERY))
 def test_job_matches_reference_sql(spark, tables, duck, name):
-    got = getattr(jobs, name)(spark, tables)
+    job = getattr(jobs, name, None) or getattr(audit, name)
+    got = job(spark, tables)
     want_rel = duck.sql(oracles.BY_QUERY[name])
     assert [c.lower() for c in got.columns] == [c.lower() for c in want_rel.columns]
     got_rows = got.collect()
