@@ -100,7 +100,9 @@ def amount_trend(df: DataFrame, window: int = 5, *, block_rows: int = TREND_BLOC
         # The whole table is one block: one window over at most block_rows rows.
         frame = Window.orderBy(*order).rowsBetween(-(window - 1), 0)
         return narrow.select("invoice_id", "date", "amount", F.avg("_value").over(frame).alias("trend"))
-    ordered = narrow.orderBy(*order)
+    # Copies of one invoice tie on every key; a unique row number as the last
+    # key lets the range partitioner split even a huge run of copies.
+    ordered = narrow.withColumn("_row", F.monotonically_increasing_id()).orderBy(*order, "_row").drop("_row")
     pid = F.spark_partition_id()
     tagged = ordered.select(
         "*",

@@ -60,8 +60,14 @@ def report_order(df: DataFrame, tiebreak: Sequence[str] = ("invoice_id",)) -> li
 
 
 def sort_report(report: DataFrame, tiebreak: Sequence[str] = ("invoice_id",)) -> DataFrame:
-    """Sort findings into report order (a range-partitioned distributed sort)."""
-    return report.orderBy(*report_order(report, tiebreak))
+    """Sort findings into report order (a range-partitioned distributed sort).
+
+    Rows equal in every key are copies of one invoice; a unique row number is
+    the last key, so even a very large run of copies is split across range
+    partitions instead of landing in one task.
+    """
+    keyed = report.withColumn("_row", F.monotonically_increasing_id())
+    return keyed.orderBy(*report_order(report, tiebreak), F.col("_row")).drop("_row")
 
 
 def risk_report(

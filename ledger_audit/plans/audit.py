@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from ledger_audit import operators as ops
 from ledger_audit.functions.columns import INVOICE_FIELDS, require_columns, valid_day
-from ledger_audit.operators.report import findings, report_order
+from ledger_audit.operators.report import findings, report_order, sort_report
 from ledger_audit.operators.rules import AuditContext, AuditSettings
 from ledger_audit.session import checkpoint_root, scratch_path
 from ledger_audit.sources.ledger_exports import FIELDS, LedgerLoad, load_exports
-from ledger_audit.sources.report_csv import write_report_csv
+from ledger_audit.sources.report_csv import write_report
 
 REPORT_FILE = "risks_report.csv"
 
@@ -49,7 +49,7 @@ def _write_table(df: DataFrame, path: str) -> str:
     return path
 
 
-def audit_ledger(
+def run_audit(
     df: DataFrame,
     out_dir: str,
     *,
@@ -67,9 +67,9 @@ def audit_ledger(
     checkpoint_root(df.sparkSession)
     ctx = AuditContext(df, settings)
     found = findings(ctx.annotate(), ctx.df.columns).checkpoint(eager=True)
-    report = found.orderBy(*report_order(found, tiebreak))
+    report = sort_report(found, tiebreak)
     run = AuditRun(report=report)
-    run.written["report"] = write_report_csv(report, f"{out_dir}/{REPORT_FILE}")
+    run.written["report"] = write_report(report, f"{out_dir}/{REPORT_FILE}")
     run.written["vendor_frequency"] = _write_table(ops.vendor_frequency(df), f"{out_dir}/vendor_frequency")
     run.written["amount_histogram"] = _write_table(ops.amount_histogram(df), f"{out_dir}/amount_histogram")
     run.written["risk_distribution"] = _write_table(ops.risk_distribution(found), f"{out_dir}/risk_distribution")
@@ -87,7 +87,7 @@ def audit_ledger(
 def full_audit(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """The whole audit of a ledger folder's invoices; returns the sorted report."""
     df = spark.read.parquet(f"{tables}/invoices.parquet")
-    return audit_ledger(df, out_dir or scratch_path(spark, "full-audit")).report
+    return run_audit(df, out_dir or scratch_path(spark, "full-audit")).report
 
 
 def load_ledger(spark: SparkSession, tables: str) -> LedgerLoad:
@@ -125,14 +125,14 @@ def audit_from_csv_exports(spark: SparkSession, tables: str, out_dir: str | None
 
     ``file_id`` and ``line_no`` are lineage: they do not count as missing data
     and break ties in the report order. A malformed date stops the run after
-    the report is written (see :func:`audit_ledger`); the report is returned
+    the report is written (see :func:`run_audit`); the report is returned
     either way.
     """
     records = _staged_records(spark, tables)
     settings = AuditSettings(missing_columns=FIELDS)
     out = out_dir or scratch_path(spark, "csv-audit")
     try:
-        run = audit_ledger(records, out, settings=settings, tiebreak=("file_id", "line_no"))
+        run = run_audit(records, out, settings=settings, tiebreak=("file_id", "line_no"))
     except MalformedDateError as stopped:
         run = stopped.run
     return run.report
@@ -148,7 +148,8 @@ def per_file_audit(spark: SparkSession, tables: str) -> DataFrame:
     ctx = AuditContext(records, AuditSettings(by=("file_id",), missing_columns=FIELDS))
     found = findings(ctx.annotate(), records.columns)
     order = [F.col("file_id").asc(), *report_order(found, ("line_no",))]
-    return found.orderBy(*order)
+    keyed = found.withColumn("_row", F.monotonically_increasing_id())
+    return keyed.orderBy(*order, F.col("_row")).drop("_row")
 
 
 def write_risk_report(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
@@ -157,7 +158,7 @@ def write_risk_report(spark: SparkSession, tables: str, out_dir: str | None = No
 
     df = spark.read.parquet(f"{tables}/invoices.parquet")
     report = ops.risk_report(df)
-    path = write_report_csv(report, f"{out_dir or scratch_path(spark, 'report')}/{REPORT_FILE}")
+    path = write_report(report, f"{out_dir or scratch_path(spark, 'report')}/{REPORT_FILE}")
     if path is None:
         return report.limit(0)
     return read_report_csv(spark, path, report.schema)

@@ -52,7 +52,7 @@ def _csv_field(name: str) -> str:
     return name
 
 
-def write_report_csv(report: DataFrame, path: str, *, single_file: bool = True) -> str | None:
+def write_report(report: DataFrame, path: str, *, single_file: bool = True) -> str | None:
     """Write ``report`` in its current row order as headed CSV; ``None`` when empty.
 
     Parts are written in parallel, one per sorted partition. With
@@ -107,7 +107,7 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return df.select(*cols)
 
 
-def read_transactions_csv(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
+def read_transactions(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
     """Scan headed transaction CSV files; column names come from the header.
 
     Every column is read as text; empty fields and the null tokens become null

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ledger_audit.sources.report_csv import read_transactions_csv
+from ledger_audit.sources.report_csv import read_transactions
 
 HEADER = "invoice_id,vendor,amount,date,description\n"
 
@@ -30,7 +30,7 @@ def test_tokens_quotes_blank_lines_and_padding(spark, scratch):
         + "3,#N/A,-1,05/03/2025\n"
         + "4,null,n/a,<NA>,None\n",
     )
-    rows = [tuple(r) for r in read_transactions_csv(spark, path).orderBy("invoice_id").collect()]
+    rows = [tuple(r) for r in read_transactions(spark, path).orderBy("invoice_id").collect()]
     assert rows == [
         (1, 'a "b", c', 10.5, "2025-01-01", "x"),
         (2, " Spaced ", None, "2025-01-02", "two\nlines"),
@@ -42,15 +42,15 @@ def test_tokens_quotes_blank_lines_and_padding(spark, scratch):
 def test_surplus_field_is_an_error(spark, scratch):
     path = write(scratch, "surplus.csv", HEADER + "1,A,1.0,2025-01-01,x,EXTRA\n")
     with pytest.raises(Exception, match="more fields"):
-        read_transactions_csv(spark, path).collect()
+        read_transactions(spark, path).collect()
 
 
 def test_non_numeric_amount_is_an_error(spark, scratch):
     path = write(scratch, "amount.csv", HEADER + "1,A,abc,2025-01-01,x\n")
     with pytest.raises(Exception):
-        read_transactions_csv(spark, path).collect()
+        read_transactions(spark, path).collect()
 
 
 def test_missing_file_is_an_error(spark, scratch):
     with pytest.raises(Exception):
-        read_transactions_csv(spark, os.path.join(scratch, "no-such.csv"))
+        read_transactions(spark, os.path.join(scratch, "no-such.csv"))

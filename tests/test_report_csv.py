@@ -6,7 +6,7 @@ import csv
 import datetime as dt
 import os
 
-from ledger_audit.sources.report_csv import read_report_csv, write_report_csv
+from ledger_audit.sources.report_csv import read_report_csv, write_report
 
 SCHEMA = "invoice_id long, vendor string, amount double, description string, loaded_at timestamp"
 
@@ -20,7 +20,7 @@ def test_round_trip_keeps_values_and_order(spark, scratch):
         (4, None, 1e-7, None, dt.datetime(2024, 2, 29, 23, 59, 59, 999999)),
     ]
     df = spark.createDataFrame(rows, SCHEMA).repartition(3).orderBy("invoice_id")
-    path = write_report_csv(df, os.path.join(scratch, "report.csv"))
+    path = write_report(df, os.path.join(scratch, "report.csv"))
     assert os.path.isfile(path)
     with open(path, newline="", encoding="utf-8") as fh:
         parsed = list(csv.reader(fh))
@@ -35,5 +35,5 @@ def test_round_trip_keeps_values_and_order(spark, scratch):
 def test_empty_report_writes_nothing(spark, scratch):
     df = spark.createDataFrame([], SCHEMA)
     target = os.path.join(scratch, "empty.csv")
-    assert write_report_csv(df, target) is None
+    assert write_report(df, target) is None
     assert not os.path.exists(target)
