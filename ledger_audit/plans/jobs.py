@@ -241,3 +241,17 @@ def fraud_pattern_model(spark: SparkSession, tables: str) -> DataFrame:
     from ledger_audit.operators.model import fraud_pattern_scores
 
     return fraud_pattern_scores(invoices_table(spark, tables))
+
+
+def vendor_name_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Spellings of vendors that differ only by surrounding spaces or case."""
+    from ledger_audit.operators.variants import vendor_name_variants as variants
+
+    return variants(invoices_table(spark, tables))
+
+
+def variant_duplicate_payments(spark: SparkSession, tables: str) -> DataFrame:
+    """Payments repeated under two spellings of one vendor, which the exact rule misses."""
+    from ledger_audit.operators.variants import variant_duplicate_payments as hidden
+
+    return hidden(invoices_table(spark, tables))

@@ -263,6 +263,29 @@ SELECT day AS date, vendor, count(a) FILTER (WHERE NOT late) AS n, count(*) FILT
 FROM rows GROUP BY day, vendor ORDER BY 1, 2
 """.strip()
 
+SPELLING_VARIANTS = """
+WITH spellings AS (
+  SELECT lower(trim(vendor)) AS vendor_key, vendor, count(*) AS n FROM invoices
+  WHERE vendor IS NOT NULL GROUP BY 1, 2
+)
+SELECT * FROM spellings
+WHERE vendor_key IN (SELECT vendor_key FROM spellings GROUP BY vendor_key HAVING count(*) > 1)
+ORDER BY vendor_key, n DESC, vendor
+""".strip()
+HIDDEN_DOUBLE_PAYMENTS = """
+WITH keyed AS (
+  SELECT *, lower(trim(vendor)) AS vendor_key, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a
+  FROM invoices WHERE vendor IS NOT NULL
+),
+hidden AS (
+  SELECT vendor_key, a, date FROM keyed GROUP BY vendor_key, a, date
+  HAVING count(*) > 1 AND count(DISTINCT vendor) > 1
+)
+SELECT invoice_id, vendor, amount, date, description, loaded_at, vendor_key FROM keyed k
+WHERE EXISTS (SELECT 1 FROM hidden h WHERE h.vendor_key = k.vendor_key
+              AND h.a IS NOT DISTINCT FROM k.a AND h.date IS NOT DISTINCT FROM k.date)
+""".strip()
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "read_invoices": VALIDATED_INVOICES,
@@ -297,6 +320,8 @@ BY_QUERY = {
     "fault_recall": FAULT_RECALL,
     "full_audit": RISK_REPORT,
     "write_risk_report": WRITTEN_REPORT,
+    "vendor_name_variants": SPELLING_VARIANTS,
+    "variant_duplicate_payments": HIDDEN_DOUBLE_PAYMENTS,
 }
 
 # Streams whose final result has the same reference SQL as a batch query.
