@@ -77,6 +77,7 @@ class AuditContext:
         require_types(df)
         self.df = df
         self._keys: DataFrame | None = None
+        self._cached: list[DataFrame] = []
         self.group_thresholds: DataFrame | None = None
         if s.by:
             self.vendors = vendor_stats(df, s.by)
@@ -99,6 +100,7 @@ class AuditContext:
                 )
                 .cache()
             )
+            self._cached.append(per_vendor)
             sizes = per_vendor.agg(
                 F.count_if(F.col("vendor").isNotNull()).alias("vendors"),
                 F.sum("n_amounts").alias("amounts"),
@@ -109,6 +111,12 @@ class AuditContext:
             self.amount_threshold = exact_quantile(df, amount_value(df), s.quantile, count=amounts)
             self.frequency_threshold = exact_quantile(self.vendors, "n", s.quantile, count=self.n_vendors)
 
+    def release(self) -> None:
+        """Drop the cached vendor and duplicate-key tables (results stay correct, only slower)."""
+        for cached in self._cached:
+            cached.unpersist()
+        self._cached.clear()
+
     # Per-row pieces -----------------------------------------------------
 
     def _vendor_side(self) -> DataFrame:
@@ -141,7 +149,10 @@ class AuditContext:
         """
         if self._keys is None:
             keys = duplicate_keys(self.df, self.settings.keys, self.settings.by)
-            self._keys = keys if self.settings.by else checked_broadcast(keys, BROADCAST_KEYS)
+            if not self.settings.by:
+                keys = checked_broadcast(keys, BROADCAST_KEYS)
+                self._cached.append(keys)
+            self._keys = keys
         return self._keys
 
     def _dup_condition(self, left: DataFrame, right: DataFrame) -> Column:
