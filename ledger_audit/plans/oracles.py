@@ -242,13 +242,13 @@ WRITTEN_REPORT = _with(
 )
 ARRIVAL_DUPLICATES = """
 WITH kept AS (
-  SELECT DISTINCT ON (invoice_id) invoice_id, vendor,
-         CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount, date, loaded_at
+  SELECT DISTINCT ON (invoice_id) invoice_id, vendor, amount,
+         CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a, date, loaded_at
   FROM invoices
 ),
 ranked AS (
   SELECT *, row_number() OVER w AS n_seen, first_value(invoice_id) OVER w AS first_invoice_id
-  FROM kept WINDOW w AS (PARTITION BY vendor, amount, date ORDER BY loaded_at, invoice_id
+  FROM kept WINDOW w AS (PARTITION BY vendor, a, date ORDER BY loaded_at, invoice_id
                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 )
 SELECT invoice_id, vendor, amount, date, loaded_at, first_invoice_id, n_seen FROM ranked WHERE n_seen >= 2
@@ -286,6 +286,63 @@ WHERE EXISTS (SELECT 1 FROM hidden h WHERE h.vendor_key = k.vendor_key
               AND h.a IS NOT DISTINCT FROM k.a AND h.date IS NOT DISTINCT FROM k.date)
 """.strip()
 
+# Rules over loaded export records (a view named ``records``): the five
+# fields only count for missing data, file_id and line_no break ties. The
+# scoped form takes every statistic within one file.
+def _records_audit(scope: str) -> str:
+    by = "file_id, " if scope else ""
+    part = "PARTITION BY file_id " if scope else ""
+    join_scope = "AND s.file_id = i.file_id " if scope else ""
+    grp = "GROUP BY file_id" if scope else ""
+    pgrp = "GROUP BY p.file_id" if scope else ""
+    return f"""
+WITH inv AS (SELECT *, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a FROM records),
+amt_vals AS (SELECT {by}a AS x, row_number() OVER ({part}ORDER BY a) - 1 AS r FROM inv WHERE a IS NOT NULL),
+amt_p AS (SELECT {by}count(*) AS n, CAST(0.9 AS DOUBLE) * (count(*) - 1) AS h,
+                 floor(CAST(0.9 AS DOUBLE) * (count(*) - 1)) AS k FROM amt_vals {grp}),
+amt_thr AS (
+  SELECT {"p.file_id, " if scope else ""}max(CASE WHEN v.r = p.k THEN v.x END)
+         + (any_value(p.h) - any_value(p.k))
+         * (max(CASE WHEN v.r = least(p.k + 1, p.n - 1) THEN v.x END) - max(CASE WHEN v.r = p.k THEN v.x END)) AS t
+  FROM amt_vals v JOIN amt_p p ON {"v.file_id = p.file_id" if scope else "true"} {pgrp}
+),
+vstats AS (SELECT {by}vendor, count(*) AS n, avg(a) AS mean_amount FROM inv WHERE vendor IS NOT NULL GROUP BY {by}vendor),
+cnt_vals AS (SELECT {by}n AS x, row_number() OVER ({part}ORDER BY n) - 1 AS r FROM vstats),
+cnt_p AS (SELECT {by}count(*) AS n, CAST(0.9 AS DOUBLE) * (count(*) - 1) AS h,
+                 floor(CAST(0.9 AS DOUBLE) * (count(*) - 1)) AS k FROM cnt_vals {grp}),
+freq_thr AS (
+  SELECT {"p.file_id, " if scope else ""}max(CASE WHEN v.r = p.k THEN v.x END)
+         + (any_value(p.h) - any_value(p.k))
+         * (max(CASE WHEN v.r = least(p.k + 1, p.n - 1) THEN v.x END) - max(CASE WHEN v.r = p.k THEN v.x END)) AS t
+  FROM cnt_vals v JOIN cnt_p p ON {"v.file_id = p.file_id" if scope else "true"} {pgrp}
+),
+dup_keys AS (SELECT {by}vendor, a, date FROM inv GROUP BY {by}vendor, a, date HAVING count(*) > 1),
+flags AS (
+  SELECT i.*,
+    EXISTS (SELECT 1 FROM dup_keys d WHERE d.vendor IS NOT DISTINCT FROM i.vendor {"AND d.file_id = i.file_id" if scope else ""}
+            AND d.a IS NOT DISTINCT FROM i.a AND d.date IS NOT DISTINCT FROM i.date) AS is_duplicate,
+    coalesce(i.a > (SELECT t FROM amt_thr m WHERE {"m.file_id = i.file_id" if scope else "true"}), false) AS is_anomaly,
+    (i.invoice_id IS NULL OR i.vendor IS NULL OR i.a IS NULL OR i.date IS NULL OR i.description IS NULL) AS is_missing,
+    coalesce(s.n > (SELECT t FROM freq_thr q WHERE {"q.file_id = i.file_id" if scope else "true"}), false) AS is_high_frequency,
+    coalesce(i.a < 0.2 * s.mean_amount OR i.a > 2.0 * s.mean_amount, false) AS is_amount_deviation
+  FROM inv i LEFT JOIN vstats s ON i.vendor = s.vendor {join_scope}
+),
+findings AS (
+  SELECT *, 'Duplicate' AS risk_type FROM flags WHERE is_duplicate
+  UNION ALL SELECT *, 'Anomaly' FROM flags WHERE is_anomaly
+  UNION ALL SELECT *, 'Missing Data' FROM flags WHERE is_missing
+  UNION ALL SELECT *, 'High Frequency' FROM flags WHERE is_high_frequency
+  UNION ALL SELECT *, 'Amount Deviation' FROM flags WHERE is_amount_deviation
+)
+SELECT file_id, line_no, invoice_id, vendor, amount, date, description, risk_type FROM findings
+ORDER BY {"file_id, " if scope else ""}risk_type, vendor NULLS LAST, a NULLS LAST, date NULLS LAST,
+         {"" if scope else "file_id, "}line_no
+""".strip()
+
+
+EXPORT_RECORDS_AUDIT = _records_audit(scope="")
+EXPORT_RECORDS_AUDIT_PER_FILE = _records_audit(scope="file_id")
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "read_invoices": VALIDATED_INVOICES,
