@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_audit.functions.columns import (
@@ -96,11 +96,10 @@ def risk_distribution(report: DataFrame) -> DataFrame:
     """
     require_columns(report, ["risk_type"])
     counts = report.groupBy("risk_type").agg(F.count(F.lit(1)).alias("n"))
-    total = report.agg(F.count(F.lit(1)).alias("total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .select("risk_type", "n", (F.lit(100.0) * F.col("n") / F.col("total")).alias("pct"))
-        .orderBy(F.desc("n"), F.asc("risk_type"))
+    # At most one row per label, so the total is a window over a handful of rows.
+    total = F.sum("n").over(Window.partitionBy())
+    return counts.select("risk_type", "n", (F.lit(100.0) * F.col("n") / total).alias("pct")).orderBy(
+        F.desc("n"), F.asc("risk_type")
     )
 
 
