@@ -18,6 +18,7 @@ from ledger_audit.operators.report import (
     duplicate_groups,
     findings,
     invoice_risk_labels,
+    late_load_report,
     monthly_risk_counts,
     preview,
     risk_distribution,
@@ -71,6 +72,7 @@ __all__ = [
     "inject_missing",
     "inject_outliers",
     "invoice_risk_labels",
+    "late_load_report",
     "monthly_risk_counts",
     "preview",
     "risk_distribution",

@@ -82,6 +82,29 @@ def risk_report(
     return sort_report(findings(ctx.annotate(), ctx.df.columns), tiebreak)
 
 
+def late_load_report(df: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Invoices loaded ``late_after_days`` or more after the end of their invoice day.
+
+    One row per (vendor, load month) with ``n_rows`` loaded in that month,
+    ``n_late`` of them late and ``max_delay_days`` (whole days from invoice
+    date to load); rows with a null vendor or date are left out.
+    """
+    require_columns(df, ["vendor", "date", "loaded_at"])
+    day = day_of(df, "date")
+    close = F.date_add(day, late_after_days + 1).cast("timestamp")
+    rows = df.where(F.col("vendor").isNotNull() & F.col("date").isNotNull())
+    return (
+        rows.groupBy("vendor", F.trunc(F.to_date("loaded_at"), "month").alias("load_month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col("loaded_at") >= close).alias("n_late"),
+            F.max(F.datediff(F.to_date("loaded_at"), day)).alias("max_delay_days"),
+        )
+        .where(F.col("n_late") > 0)
+        .orderBy(F.desc("n_late"), "vendor", "load_month")
+    )
+
+
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows by invoice number (a per-task top-n, then one merge)."""
     require_columns(df, ["invoice_id"])

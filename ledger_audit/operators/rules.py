@@ -37,7 +37,7 @@ from ledger_audit.functions.columns import (
     require_types,
 )
 from ledger_audit.functions.quantiles import exact_quantile, grouped_exact_quantile
-from ledger_audit.operators.stats import vendor_stats
+from ledger_audit.operators.stats import amount_threshold_value, vendor_stats
 
 # Largest vendor table that is broadcast to the rows instead of shuffled.
 BROADCAST_VENDORS = 500_000
@@ -306,8 +306,6 @@ def flag_duplicates(df: DataFrame, keys: Sequence[str] = DUPLICATE_KEYS) -> Data
 
 def flag_anomalies(df: DataFrame, q: float = 0.9) -> DataFrame:
     """Rows whose amount is strictly above the global ``q`` quantile of amounts."""
-    from ledger_audit.operators.stats import amount_threshold_value
-
     require_columns(df, INVOICE_FIELDS)
     threshold = amount_threshold_value(df, q)
     rows = df.where(F.lit(False)) if threshold is None else df.where(amount_above(df, threshold))

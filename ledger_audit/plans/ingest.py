@@ -27,7 +27,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_audit.session import path_exists
+from ledger_audit.session import path_exists, scratch_path
 from ledger_audit.sources.ledger_exports import load_exports
 
 FILES_PER_BATCH = 100
@@ -108,8 +108,6 @@ def ingest_new_exports(
 
 def ingest_ledger_folder(spark: SparkSession, tables: str, state: str | None = None) -> DataFrame:
     """Ingest every listed export of a ledger folder into the ledger under ``state``."""
-    from ledger_audit.session import scratch_path
-
     lines = spark.read.parquet(f"{tables}/ledger_lines.parquet")
     manifest = spark.read.parquet(f"{tables}/ledger_files.parquet")
     return ingest_new_exports(spark, lines, manifest, state or scratch_path(spark, "ingest"))

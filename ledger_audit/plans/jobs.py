@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from ledger_audit import operators as ops
 from ledger_audit.functions.columns import ANOMALY, amount_above
+from ledger_audit.operators import variants
+from ledger_audit.operators.model import fraud_pattern_scores
 from ledger_audit.operators.rules import AuditContext
+from ledger_audit.operators.stats import approx_amount_threshold_value
+from ledger_audit.session import checkpoint_root
 from ledger_audit.sources.invoices import validate_invoices
 
 
@@ -151,8 +155,6 @@ def approx_amount_threshold(spark: SparkSession, tables: str) -> DataFrame:
 def approx_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     """Rows above an approximate 90th percentile of amounts."""
     df = invoices_table(spark, tables)
-    from ledger_audit.operators.stats import approx_amount_threshold_value
-
     t = approx_amount_threshold_value(df)
     rows = df.where(F.lit(False)) if t is None else df.where(amount_above(df, t))
     return rows.withColumn("risk_type", F.lit(ANOMALY))
@@ -192,8 +194,6 @@ def audit_seeded_ledger(spark: SparkSession, tables: str) -> DataFrame:
 
 def _staged(df: DataFrame) -> DataFrame:
     """Materialise a derived table once (reliable checkpoint), cutting its lineage."""
-    from ledger_audit.session import checkpoint_root
-
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -238,20 +238,19 @@ __all__ = [
 
 def fraud_pattern_model(spark: SparkSession, tables: str) -> DataFrame:
     """Every invoice with a learned ``risk_score`` (trained on a fault-seeded copy)."""
-    from ledger_audit.operators.model import fraud_pattern_scores
-
     return fraud_pattern_scores(invoices_table(spark, tables))
 
 
 def vendor_name_variants(spark: SparkSession, tables: str) -> DataFrame:
     """Spellings of vendors that differ only by surrounding spaces or case."""
-    from ledger_audit.operators.variants import vendor_name_variants as variants
-
-    return variants(invoices_table(spark, tables))
+    return variants.vendor_name_variants(invoices_table(spark, tables))
 
 
 def variant_duplicate_payments(spark: SparkSession, tables: str) -> DataFrame:
     """Payments repeated under two spellings of one vendor, which the exact rule misses."""
-    from ledger_audit.operators.variants import variant_duplicate_payments as hidden
+    return variants.variant_duplicate_payments(invoices_table(spark, tables))
+
 
-    return hidden(invoices_table(spark, tables))
+def late_load_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per vendor and load month, invoices that reached the ledger 30 or more days late."""
+    return ops.late_load_report(invoices_table(spark, tables))

@@ -343,6 +343,18 @@ ORDER BY {"file_id, " if scope else ""}risk_type, vendor NULLS LAST, a NULLS LAS
 EXPORT_RECORDS_AUDIT = _records_audit(scope="")
 EXPORT_RECORDS_AUDIT_PER_FILE = _records_audit(scope="file_id")
 
+LATE_LOADS = """
+WITH rows AS (
+  SELECT vendor, CAST(date_trunc('month', timezone('UTC', loaded_at)) AS DATE) AS load_month,
+         loaded_at >= timezone('UTC', CAST(CAST(date AS DATE) + INTERVAL 31 DAY AS TIMESTAMP)) AS late,
+         date_diff('day', CAST(date AS DATE), CAST(timezone('UTC', loaded_at) AS DATE)) AS delay
+  FROM invoices WHERE vendor IS NOT NULL AND date IS NOT NULL
+)
+SELECT vendor, load_month, count(*) AS n_rows, count(*) FILTER (WHERE late) AS n_late, max(delay) AS max_delay_days
+FROM rows GROUP BY vendor, load_month HAVING count(*) FILTER (WHERE late) > 0
+ORDER BY n_late DESC, vendor, load_month
+""".strip()
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "read_invoices": VALIDATED_INVOICES,
@@ -379,6 +391,7 @@ BY_QUERY = {
     "write_risk_report": WRITTEN_REPORT,
     "vendor_name_variants": SPELLING_VARIANTS,
     "variant_duplicate_payments": HIDDEN_DOUBLE_PAYMENTS,
+    "late_load_report": LATE_LOADS,
 }
 
 # Streams whose final result has the same reference SQL as a batch query.

@@ -10,7 +10,7 @@ from tests.conftest import as_rows, data_dir, same_bag
 
 ORDERED = {"vendor_frequency", "risk_report", "risk_distribution", "vendor_date_density",
            "frequent_vendor_list", "amount_histogram", "preview_invoices", "audit_seeded_ledger",
-           "full_audit", "write_risk_report", "fault_recall", "vendor_name_variants"}
+           "full_audit", "write_risk_report", "fault_recall", "vendor_name_variants", "late_load_report"}
 
 
 @pytest.fixture(scope="module")
