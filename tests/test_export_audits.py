@@ -9,9 +9,9 @@ from ledger_audit.plans import audit, oracles
 from tests.conftest import as_rows, data_dir
 
 
-@pytest.fixture(scope="module")
-def tables():
-    return data_dir("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    return data_dir(request.param)
 
 
 @pytest.fixture(scope="module")

@@ -13,9 +13,9 @@ ORDERED = {"vendor_frequency", "risk_report", "risk_distribution", "vendor_date_
            "full_audit", "write_risk_report", "fault_recall", "vendor_name_variants", "late_load_report"}
 
 
-@pytest.fixture(scope="module")
-def tables():
-    return data_dir("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    return data_dir(request.param)
 
 
 @pytest.fixture(scope="module")
