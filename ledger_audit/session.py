@@ -8,6 +8,7 @@ machine-local folder by itself.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,18 +34,21 @@ def build_session(master: str = "local[*]", app: str = "ledger-audit", **conf: s
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared working folder named by ``spark.checkpoint.dir``.
 
-    Raises ``RuntimeError`` when neither the setting nor the context's
-    checkpoint directory is set.
+    Falls back to the context's checkpoint directory. When neither is set and
+    the session runs in local mode, a fresh folder under the system temporary
+    folder is taken for this session; on a cluster ``RuntimeError`` is raised,
+    because a machine-local folder would not be shared.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder; audit jobs stage data there"
-        )
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a shared folder; audit jobs stage data there"
+            )
+        root = tempfile.mkdtemp(prefix="ledger-audit-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
