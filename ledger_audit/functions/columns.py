@@ -109,15 +109,6 @@ def any_missing(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     return out
 
 
-def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Join condition equating ``keys`` with null equal to null."""
-    cond = None
-    for k in keys:
-        t = left[k].eqNullSafe(right[k])
-        cond = t if cond is None else cond & t
-    return cond
-
-
 def day_of(df: DataFrame, column: str = "date") -> Column:
     """The invoice date as a ``DATE``.
 

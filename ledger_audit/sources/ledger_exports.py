@@ -61,9 +61,6 @@ NULL_TOKENS = (
     "null",
 )
 
-# Reasons a file is not loaded, in the order they win within one record.
-REJECT_REASONS = ("bad_header", "surplus_field", "bad_invoice_id", "bad_amount", "missing")
-
 # Lines per chunk of the distributed prefix sums.
 CHUNK_LINES = 8192
 
