@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_audit.llm import exact_copies, mixing, packing, word_pieces
+from ledger_audit.llm import exact_copies, mixing, near_copies, packing, word_pieces
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of at most 2048 tokens."""
     pieces = word_pieces.token_pieces(_table(spark, tables_dir, "documents"), tokenizer_path(), packing.WINDOW)
     return packing.pack_pieces(pieces.drop("ids"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class of near copies and its number of links at a similarity of 0.8."""
+    return near_copies.near_copies(_table(spark, tables_dir, "documents"))

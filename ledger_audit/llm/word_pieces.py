@@ -15,12 +15,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-SLICE_CHARS = 4_000_000
-KNOWN_CHUNKS = 700_000
+from ledger_audit.llm.words import text_slices
+
+SLICE_CHARS = 2_000_000
+KNOWN_CHUNKS = 500_000
+MARKS = ",."
 #: Characters that str.split() takes for white space and the tokenizer does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -37,50 +39,46 @@ class ChunkEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.closes_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.closes_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.mark_ids = np.array([0, *(ids[0] for ids in self._encode(list(MARKS)))], dtype=np.uint32)
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.stems: dict[str, np.ndarray] = {}
-        self.ids = np.zeros(0, dtype=np.uint32)
+        self.units: dict[str, int] = {}
+        self.ids = np.zeros(1, dtype=np.uint32)
         self.lengths = np.zeros(0, dtype=np.int64)
 
     def _encode(self, chunks: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> None:
-        """Ids of purely alphabetic words, many to a call; each ends at its word-closing id."""
-        groups = [words[i : i + 50] for i in range(0, len(words), 50)]
-        for group, ids in zip(groups, self._encode([" ".join(g) for g in groups])):
-            ids = np.array(ids, dtype=np.uint32)
-            ends = np.flatnonzero(self.closes_word[ids]) + 1
-            self.stems.update(zip(group, np.split(ids, ends[:-1])))
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and lengths of alphabetic words, many to a call; each ends at its word-closing id."""
+        joined = [" ".join(words[i : i + 50]) for i in range(0, len(words), 50)]
+        ids = np.fromiter(chain.from_iterable(self._encode(joined)), np.uint32)
+        return ids, np.diff(np.flatnonzero(self.closes_word[ids]), prepend=-1)
 
     def learn(self, chunks: list[str]) -> None:
-        """Adds chunks to the table; a letter followed by a comma or stop is looked up without it."""
-        plain: dict[str, tuple[str, str]] = {}
+        """Adds chunks to the table: the unit a chunk stands for, and a comma or stop after it."""
+        parts, words, others = [], {}, {}
         for chunk in chunks:
-            mark = chunk[-1] if chunk[-1] in ",." else ""
+            mark = MARKS.find(chunk[-1]) + 1
             word = chunk[:-1] if mark else chunk
             if word.isalpha() and (word.isascii() or (max(word) < "ƀ" and "İ" not in word)):
-                plain[chunk] = (word.lower(), mark)
-        self._encode_words(list({w for w, _ in plain.values() if w not in self.stems}))
-        others = [c for c in chunks if c not in plain]
-        encoded = dict(zip(others, self._encode(others)))
-        marks = dict(zip(",.", (np.array(i, dtype=np.uint32) for i in self._encode([",", "."]))))
-        found = []
-        for chunk in chunks:
-            if chunk in plain:
-                word, mark = plain[chunk]
-                found.append(self.stems[word])
-                if mark:
-                    found[-1] = np.concatenate((found[-1], marks[mark]))
+                word = word.lower()
+                if word not in self.units:
+                    words[word] = None
             else:
-                found.append(np.array(encoded[chunk], dtype=np.uint32))
-        self.known.update(zip(chunks, range(len(self.known), len(self.known) + len(chunks))))
-        self.ids = np.concatenate([self.ids, *found])
-        self.lengths = np.concatenate([self.lengths, np.fromiter(map(len, found), np.int64, len(found))])
+                word, mark = chunk, 0
+                others[word] = None
+            parts.append((word, mark))
+        ids, lengths = self._encode_words(list(words))
+        encoded = self._encode(list(others))
+        other_ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        self.units.update(zip(chain(words, others), range(len(self.units), len(self.units) + len(words) + len(others))))
+        self.ids = np.concatenate([self.ids[:-1], ids, other_ids, [0]]).astype(np.uint32)
+        self.lengths = np.concatenate([self.lengths, lengths, np.fromiter(map(len, encoded), np.int64, len(encoded))])
         self.starts = np.cumsum(self.lengths) - self.lengths
+        self.known.update((c, self.units[w] * 4 + m) for c, (w, m) in zip(chunks, parts))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
@@ -96,9 +94,11 @@ class ChunkEncoder:
         if not len(at):
             ids, per_text = np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         else:
-            lengths = self.lengths[at]
+            unit, mark = at >> 2, at & 3
+            lengths = self.lengths[unit] + (mark > 0)
             ends = np.cumsum(lengths)
-            ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at] - (ends - lengths), lengths)]
+            ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[unit] - (ends - lengths), lengths)]
+            ids[ends[mark > 0] - 1] = self.mark_ids[mark[mark > 0]]
             edges = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(counts)))]
             per_text = np.diff(edges)
         if any(odd):
@@ -112,21 +112,6 @@ class ChunkEncoder:
 _ENCODERS: dict[str, ChunkEncoder] = {}
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
-    """Runs of rows holding a few million characters, or a single longer text."""
-    for batch in batches:
-        ids, column = batch.column(0), batch.column(1)
-        start, size = 0, 0
-        sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
-        for i, n in enumerate(sizes):
-            if size and size + n > SLICE_CHARS:
-                yield ids.slice(start, i - start), column.slice(start, i - start).to_pylist()
-                start, size = i, 0
-            size += n
-        if len(ids) > start:
-            yield ids.slice(start), column.slice(start).to_pylist()
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int = 1) -> DataFrame:
     """Every document's ids and a closing ``end_id``, cut at multiples of ``window``.
 
@@ -149,8 +134,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_i
         if tokenizer_file not in _ENCODERS:
             _ENCODERS[tokenizer_file] = ChunkEncoder(tokenizer_file)
         encoder = _ENCODERS[tokenizer_file]
-        for doc_ids, texts in _slices(batches):
-            ids, counts = encoder.encode([t or "" for t in texts])
+        for rows, texts in text_slices(batches, SLICE_CHARS):
+            ids, counts = encoder.encode(texts)
             ends = np.cumsum(counts)
             ids = np.insert(ids, ends, end_id).astype("<u4")
             totals = counts + 1
@@ -162,7 +147,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_i
             raw = memoryview(ids.tobytes())
             packed = [raw[4 * b : 4 * (b + n)] for b, n in zip(begin.tolist(), length.tolist())]
             crc = np.fromiter(map(zlib.crc32, packed), np.int64, len(packed))
-            columns = [doc_ids.take(pa.array(row)), start, length, totals[row], pa.array(packed, pa.binary()), crc]
+            columns = [rows.column("doc_id").take(pa.array(row)), start, length, totals[row], pa.array(packed, pa.binary()), crc]
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns], schema.names)
 
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
