@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledger_audit.llm import exact_copies, mixing, near_copies, packing, word_pieces
+from ledger_audit.llm import exact_copies, language, mixing, near_copies, packing, word_pieces
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,3 +40,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near copies and its number of links at a similarity of 0.8."""
     return near_copies.near_copies(_table(spark, tables_dir, "documents"))
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from training: its number's checksum falls in one of ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    found = language.detect_languages(docs, language.fit_field(docs.where(~held_out(4, 2))))
+    return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")

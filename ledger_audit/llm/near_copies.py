@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.llm.components import components
-from ledger_audit.llm.staging import staged, texts
+from ledger_audit.llm.staging import id_filter, may_hold, staged, texts
 from ledger_audit.llm.words import MIX, shingles, split_words, text_slices, word_codes
 
 SHINGLE_WORDS = 5
@@ -168,15 +168,17 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = SH
         "set_id", "root", "copies", "blocks", F.pmod(F.xxhash64("set_id"), "blocks").alias("block")
     )
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, some in text_slices(batches, SLICE_CHARS):
-            codes = pa.array([s.tobytes() for s in _sets(words, some)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], codes], [*rows.schema.names[:-1], "codes"])
+    bits = docs.sparkSession.sparkContext.broadcast(id_filter(placed.select("set_id")))
 
-    members = texts(docs).withColumnRenamed("doc_id", "set_id").join(placed, "set_id")
-    coded = members.select("set_id", "root", "copies", "blocks", "block", "text").mapInArrow(
-        encode, "set_id long, root long, copies long, blocks long, block long, codes binary"
-    )
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted = batch.filter(pa.array(may_hold(bits.value, batch.column("set_id").to_numpy())))
+            for rows, some in text_slices(iter([wanted]), SLICE_CHARS):
+                codes = pa.array([s.tobytes() for s in _sets(words, some)], pa.binary())
+                yield pa.RecordBatch.from_arrays([rows.column("set_id"), codes], ["set_id", "codes"])
+
+    named = texts(docs.where("doc_id is not null")).withColumnRenamed("doc_id", "set_id")
+    coded = named.mapInArrow(encode, "set_id long, codes binary").join(placed, "set_id")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     paired = coded.select("*", other).select(
         "*",

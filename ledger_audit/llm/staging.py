@@ -6,6 +6,7 @@ costs one task's reread, not a recomputation from the source.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +30,26 @@ def texts(docs: DataFrame) -> DataFrame:
 def own_columns(df: DataFrame) -> list[Column]:
     """Every column of ``df``, bound to it, so that a join adds no ambiguity."""
     return [df[f"`{c}`"] for c in df.columns]
+
+
+FILTER_BITS = 23
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A bit map of fixed size (1 MB) over the first column, an integer one, modulo the map's bits.
+
+    It thins out rows before a join whose other side is a part of the ids:
+    :func:`may_hold` passes every listed id and few others.
+    """
+    bit = F.pmod(F.col(ids.columns[0]), F.lit(1 << FILTER_BITS))
+    words = ids.select(bit.alias("bit")).selectExpr("bit >> 6 AS word", "1L << int(bit & 63) AS mask")
+    rows = words.groupBy("word").agg(F.bit_or("mask").alias("mask")).toPandas()
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bits[rows["word"].to_numpy(np.int64)] = rows["mask"].to_numpy(np.int64)
+    return bits
+
+
+def may_hold(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether each id may be among those the bit map was made of."""
+    bit = ids % (len(bits) * 64)
+    return (bits[bit >> 6] >> (bit & 63)) & 1 == 1

@@ -18,17 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from ledger_audit.llm.words import text_slices
+from ledger_audit.llm.words import split_words, text_slices, word_codes
 
-SLICE_CHARS = 2_000_000
-KNOWN_CHUNKS = 500_000
+SLICE_CHARS = 3_000_000
+KNOWN_CHUNKS = 4_000_000
 MARKS = ",."
-#: Characters that str.split() takes for white space and the tokenizer does not.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 class ChunkEncoder:
-    """Encodes texts through a table of known chunks."""
+    """Encodes texts through a table of known chunks.
+
+    The table is a few flat arrays: sorted 64-bit codes of chunks, and for each
+    the unit whose ids it has, times four, plus one or two for a comma or stop
+    that follows. A chunk costs some 30 bytes, so millions stay known.
+    """
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -43,10 +46,11 @@ class ChunkEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.units: dict[str, int] = {}
-        self.ids = np.zeros(1, dtype=np.uint32)
-        self.lengths = np.zeros(0, dtype=np.int64)
+        self.codes = np.zeros(0, np.uint64)
+        self.values = np.zeros(0, np.int64)
+        self.ids = np.zeros(1, np.uint32)
+        self.lengths = np.zeros(0, np.int32)
+        self.starts = np.zeros(0, np.int64)
 
     def _encode(self, chunks: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
@@ -57,56 +61,70 @@ class ChunkEncoder:
         ids = np.fromiter(chain.from_iterable(self._encode(joined)), np.uint32)
         return ids, np.diff(np.flatnonzero(self.closes_word[ids]), prepend=-1)
 
+    def _find(self, codes: np.ndarray) -> np.ndarray:
+        """Values of known codes, -1 for others."""
+        if not len(self.codes):
+            return np.full(len(codes), -1)
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return np.where(self.codes[at] == codes, self.values[at], -1)
+
+    def _add(self, codes: np.ndarray, values: np.ndarray) -> None:
+        codes, first = np.unique(codes, return_index=True)
+        at = np.searchsorted(self.codes, codes)
+        self.codes = np.insert(self.codes, at, codes)
+        self.values = np.insert(self.values, at, values[first])
+
+    def _add_units(self, units: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self._add(word_codes(units), np.arange(len(self.lengths), len(self.lengths) + len(units)) * 4)
+        self.starts = np.concatenate([self.starts, len(self.ids) - 1 + np.cumsum(lengths) - lengths])
+        self.ids = np.concatenate([self.ids[:-1], ids, np.zeros(1, np.uint32)])
+        self.lengths = np.concatenate([self.lengths, lengths.astype(np.int32)])
+
     def learn(self, chunks: list[str]) -> None:
-        """Adds chunks to the table: the unit a chunk stands for, and a comma or stop after it."""
-        parts, words, others = [], {}, {}
+        """Adds new chunks; an alphabetic one, lower-cased and without a comma or stop after it, is the unit."""
+        marked, words, marks, others = [], [], [], []
         for chunk in chunks:
             mark = MARKS.find(chunk[-1]) + 1
             word = chunk[:-1] if mark else chunk
             if word.isalpha() and (word.isascii() or (max(word) < "ƀ" and "İ" not in word)):
-                word = word.lower()
-                if word not in self.units:
-                    words[word] = None
+                marked.append(chunk)
+                words.append(word.lower())
+                marks.append(mark)
             else:
-                word, mark = chunk, 0
-                others[word] = None
-            parts.append((word, mark))
-        ids, lengths = self._encode_words(list(words))
-        encoded = self._encode(list(others))
-        other_ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        self.units.update(zip(chain(words, others), range(len(self.units), len(self.units) + len(words) + len(others))))
-        self.ids = np.concatenate([self.ids[:-1], ids, other_ids, [0]]).astype(np.uint32)
-        self.lengths = np.concatenate([self.lengths, lengths, np.fromiter(map(len, encoded), np.int64, len(encoded))])
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.known.update((c, self.units[w] * 4 + m) for c, (w, m) in zip(chunks, parts))
+                others.append(chunk)
+        if others:
+            encoded = self._encode(others)
+            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            self._add_units(others, np.fromiter(chain.from_iterable(encoded), np.uint32), lengths)
+        if words:
+            codes = word_codes(words)
+            new = list({words[i] for i in np.flatnonzero(self._find(codes) < 0)})
+            if new:
+                self._add_units(new, *self._encode_words(new))
+            chunk_codes = word_codes(marked)
+            own = chunk_codes != codes
+            self._add(chunk_codes[own], (self._find(codes) + np.array(marks))[own])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
-        if len(self.known) > KNOWN_CHUNKS:
+        if len(self.codes) > KNOWN_CHUNKS:
             self.forget()
-        odd = [any(s in t for s in SEPARATORS) for t in texts]
-        chunks = [[] if o else t.split() for t, o in zip(texts, odd)]
-        new = [c for c in set(chain.from_iterable(chunks)) if c not in self.known]
-        if new:
-            self.learn(new)
-        counts = np.fromiter(map(len, chunks), np.int64, len(chunks))
-        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(chunks)), np.int64, int(counts.sum()))
-        if not len(at):
-            ids, per_text = np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        else:
-            unit, mark = at >> 2, at & 3
-            lengths = self.lengths[unit] + (mark > 0)
-            ends = np.cumsum(lengths)
-            ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[unit] - (ends - lengths), lengths)]
-            ids[ends[mark > 0] - 1] = self.mark_ids[mark[mark > 0]]
-            edges = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(counts)))]
-            per_text = np.diff(edges)
-        if any(odd):
-            parts = np.split(ids, np.cumsum(per_text)[:-1])
-            for i in np.flatnonzero(odd):
-                parts[i] = np.array(self._encode([texts[i]])[0], dtype=np.uint32)
-            ids, per_text = np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
-        return ids, per_text
+        tokens = split_words(texts)
+        if not len(tokens.at):
+            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+        codes = word_codes(tokens.words)
+        found = self._find(codes)
+        if (found < 0).any():
+            self.learn([tokens.words[i] for i in np.flatnonzero(found < 0)])
+            found = self._find(codes)
+        at = found[tokens.at]
+        unit, mark = at >> 2, at & 3
+        lengths = self.lengths[unit] + (mark > 0)
+        ends = np.cumsum(lengths, dtype=np.int64)
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[unit] - (ends - lengths), lengths)]
+        ids[ends[mark > 0] - 1] = self.mark_ids[mark[mark > 0]]
+        edges = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(tokens.counts)))]
+        return ids, np.diff(edges)
 
 
 _ENCODERS: dict[str, ChunkEncoder] = {}
