@@ -7,7 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_audit.llm import exact_copies, language, mixing, near_copies, packing, word_pieces
+from ledger_audit.llm import (
+    exact_copies,
+    language,
+    metric_search,
+    mixing,
+    near_copies,
+    packing,
+    toxicity,
+    word_pieces,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +61,17 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     found = language.detect_languages(docs, language.fit_field(docs.where(~held_out(4, 2))))
     return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    model = toxicity.fit_contrast(docs, _table(spark, tables_dir, "labels").where(~held_out(5, 0)))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return metric_search.top_neighbours(vectors, vectors.where("vec_id % 100 = 0"))

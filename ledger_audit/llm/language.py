@@ -48,12 +48,12 @@ class Field(NamedTuple):
 
 
 def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all n-grams of 2 to 4 characters of each word with its edges, and how many a word has."""
-    points, lengths = characters([f" {w.lower()} " for w in words])
+    """Codes of all 2- and 3-grams of characters of each word with its edges, and how many a word has."""
+    points, lengths = characters([f" {w} " for w in words])
     left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(points))
     code, found, owner = points, [], np.repeat(np.arange(len(words)), lengths)
     owners = []
-    for n in (2, 3, 4):
+    for n in (2, 3):
         code = code[:-1] * BASE + points[n - 1 :] if len(code) else code
         inside = left[: len(code)] >= n
         found.append(mixed(code[inside] + np.uint64(n)) >> np.uint64(64 - GRAM_BITS))
@@ -64,7 +64,7 @@ def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _buckets(words: list[str]) -> np.ndarray:
-    return (word_codes([w.lower() for w in words]) >> np.uint64(64 - LEXICON_BITS)).astype(np.int64)
+    return (word_codes(words) >> np.uint64(64 - LEXICON_BITS)).astype(np.int64)
 
 
 def emissions(field: Field, words: list[str]) -> np.ndarray:
@@ -130,7 +130,7 @@ def _lexicon(labelled: DataFrame, languages: list[str]) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(size * k, np.int64)
         for rows, some in text_slices(batches, SLICE_CHARS):
-            tokens = split_words(some)
+            tokens = split_words([t.lower() for t in some])
             own = np.repeat([places[x] for x in rows.column("lang").to_pylist()], tokens.counts)
             if len(own):
                 uses += np.bincount(_buckets(tokens.words)[tokens.at] * k + own.astype(np.int64), minlength=size * k)
@@ -156,7 +156,7 @@ def _sample(labelled: DataFrame, languages: list[str], seed: int) -> list[tuple[
     begin = F.floor(F.pmod(F.xxhash64(F.lit(seed + 1), "text"), F.greatest(F.size(words) - SPAN_WORDS, F.lit(0)) + 1)) + 1
     spans = picked.select("lang", F.slice(words, begin.cast("int"), F.lit(SPAN_WORDS)).alias("words"))
     rows = spans.orderBy("lang", "words").limit(4 * SAMPLE_SPANS).collect()
-    return [(r["lang"], [w for w in r["words"] if w]) for r in rows]
+    return [(r["lang"], " ".join(r["words"]).lower().split()) for r in rows]
 
 
 def fit_field(labelled: DataFrame, seed: int = 5, epochs: int = 4) -> Field | None:
@@ -222,10 +222,10 @@ def detect_languages(docs: DataFrame, field: Field | None) -> DataFrame:
         field = shared.value
         names = np.array([*field.languages, UNKNOWN], dtype=object)
         for rows, some in text_slices(batches, SLICE_CHARS):
-            tokens = split_words(some)
+            tokens = split_words([t.lower() for t in some])
             share = np.zeros((len(some), len(field.languages)))
             if len(tokens.at):
-                lettered = np.fromiter((any(map(str.isalpha, w)) for w in tokens.words), bool, len(tokens.words))
+                lettered = np.fromiter((w[0].isalpha() or any(map(str.isalpha, w)) for w in tokens.words), bool, len(tokens.words))
                 chance = posteriors(field, emissions(field, tokens.words)[tokens.at], tokens.counts)
                 chance = chance * lettered[tokens.at, None]
                 sums = np.concatenate([np.zeros((1, chance.shape[1])), np.cumsum(chance, axis=0, dtype=np.float64)])
