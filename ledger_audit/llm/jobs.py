@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_audit.llm import (
+    bit_mixing,
     exact_copies,
     language,
     metric_search,
     mixing,
     near_copies,
     packing,
+    repeats,
     toxicity,
     word_pieces,
 )
@@ -75,3 +77,17 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding with all others."""
     vectors = _table(spark, tables_dir, "embeddings")
     return metric_search.top_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every text is, beside a unigram baseline, learned from nine tenths of the documents."""
+    docs = _table(spark, tables_dir, "documents")
+    training = ~held_out(10, 0)
+    scored = bit_mixing.score_texts(docs, training, bit_mixing.fit_mixer(docs.where(training)))
+    return scored.withColumn("held_out", held_out(10, 0))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every text without passages of 400 bytes or more that occur elsewhere."""
+    cleaned = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
