@@ -68,6 +68,11 @@ def require_types(df: DataFrame) -> None:
             )
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, dots and backticks included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def is_fractional(df: DataFrame, column: str) -> bool:
     """True when ``column`` holds floating point values that may be NaN."""
     return isinstance(df.schema[column].dataType, _FRACTIONAL)
@@ -101,7 +106,7 @@ def any_missing(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
         return F.lit(False)
     tests = []
     for name in names:
-        c = F.col(name)
+        c = quoted(name)
         tests.append(c.isNull() | F.isnan(c) if is_fractional(df, name) else c.isNull())
     out = tests[0]
     for t in tests[1:]:

@@ -128,7 +128,9 @@ def amount_trend(df: DataFrame, window: int = 5, *, block_rows: int = TREND_BLOC
     )
     frame = Window.partitionBy("_block").orderBy("_pos").rowsBetween(-(window - 1), 0)
     n_blocks = int(offsets.agg(F.max("_start")).first()[0] or 0) // block_rows + 2
-    blocks = own.unionByName(halo).repartitionByRange(n_blocks, "_block")
+    blocks = own.unionByName(halo).repartitionByRange(
+        min(n_blocks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "_block"
+    )
     return (
         blocks.select("*", F.avg("_value").over(frame).alias("trend"))
         .where(~F.col("_halo"))
@@ -162,11 +164,6 @@ def vendor_date_matrix(df: DataFrame, vendors: Sequence[str] | None = None) -> D
     grouped = density.groupBy("date")
     pivoted = grouped.pivot("vendor", list(vendors)) if vendors is not None else grouped.pivot("vendor")
     wide = pivoted.agg(F.first("n"))
-    value_cols = [c for c in wide.columns if c != "date"]
-    filled = [F.coalesce(F.col(_quoted(c)), F.lit(0)).alias(c) for c in value_cols]
-    return wide.select("date", *filled).orderBy("date")
-
-
-def _quoted(name: str) -> str:
-    """A column reference that keeps dots and backticks in a name literal."""
-    return "`" + name.replace("`", "``") + "`"
+    names = wide.columns
+    plain = wide.toDF("date", *[f"_{i}" for i in range(1, len(names))]).orderBy("date")
+    return plain.select("date", *[F.coalesce(c, F.lit(0)) for c in plain.columns[1:]]).toDF(*names)

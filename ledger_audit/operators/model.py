@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_audit.functions.columns import amount_value, require_columns
+from ledger_audit.functions.columns import amount_value, require_columns, quoted
 from ledger_audit.functions.draws import uniform_draw
 from ledger_audit.operators.faults import seed_faults
 from ledger_audit.operators.rules import duplicate_keys
@@ -78,7 +78,7 @@ def invoice_features(df: DataFrame) -> DataFrame:
             F.datediff(F.to_date("loaded_at"), day).cast("double"), F.lit(0.0)
         ),
     }
-    return joined.select(*[F.col(c) for c in df.columns], *[v.alias(k) for k, v in features.items()])
+    return joined.select(*[quoted(c) for c in df.columns], *[v.alias(k) for k, v in features.items()])
 
 
 @dataclass
@@ -92,7 +92,7 @@ class FraudModel:
         """The input rows plus ``risk_score``, the modelled probability of a fault."""
         scored = self.pipeline.transform(invoice_features(df))
         return scored.select(
-            *[F.col(c) for c in df.columns],
+            *[quoted(c) for c in df.columns],
             vector_to_array("probability")[1].alias("risk_score"),
         )
 

@@ -21,6 +21,7 @@ from ledger_audit.functions.columns import (
     amount_value,
     day_of,
     require_columns,
+    quoted,
 )
 from ledger_audit.operators.rules import (
     BROADCAST_KEYS,
@@ -44,7 +45,7 @@ def _labels(flags: dict[str, str] = FLAG_COLUMNS) -> Column:
 
 def findings(annotated: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per (row, rule tripped): ``columns`` plus ``risk_type``, unsorted."""
-    return annotated.select(*[F.col(c) for c in columns], F.explode(_labels()).alias("risk_type"))
+    return annotated.select(*[quoted(c) for c in columns], F.explode(_labels()).alias("risk_type"))
 
 
 def report_order(df: DataFrame, tiebreak: Sequence[str] = ("invoice_id",)) -> list[Column]:
@@ -91,14 +92,14 @@ def late_load_report(df: DataFrame, late_after_days: int = 30) -> DataFrame:
     """
     require_columns(df, ["vendor", "date", "loaded_at"])
     day = day_of(df, "date")
-    close = F.date_add(day, late_after_days + 1).cast("timestamp")
+    loaded = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int"))
     rows = df.where(F.col("vendor").isNotNull() & F.col("date").isNotNull())
     return (
-        rows.groupBy("vendor", F.trunc(F.to_date("loaded_at"), "month").alias("load_month"))
+        rows.groupBy("vendor", F.trunc(loaded, "month").alias("load_month"))
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(F.col("loaded_at") >= close).alias("n_late"),
-            F.max(F.datediff(F.to_date("loaded_at"), day)).alias("max_delay_days"),
+            F.count_if(loaded >= F.date_add(day, late_after_days + 1)).alias("n_late"),
+            F.max(F.datediff(loaded, day)).alias("max_delay_days"),
         )
         .where(F.col("n_late") > 0)
         .orderBy(F.desc("n_late"), "vendor", "load_month")

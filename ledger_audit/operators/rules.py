@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledger_audit.session import checkpoint_root
 from ledger_audit.functions.columns import (
     AMOUNT_DEVIATION,
     ANOMALY,
@@ -35,6 +36,7 @@ from ledger_audit.functions.columns import (
     any_missing,
     require_columns,
     require_types,
+    quoted,
 )
 from ledger_audit.functions.quantiles import exact_quantile, grouped_exact_quantile
 from ledger_audit.operators.stats import amount_threshold_value, vendor_stats
@@ -77,7 +79,6 @@ class AuditContext:
         require_types(df)
         self.df = df
         self._keys: DataFrame | None = None
-        self._cached: list[DataFrame] = []
         self.group_thresholds: DataFrame | None = None
         if s.by:
             self.vendors = vendor_stats(df, s.by)
@@ -90,7 +91,7 @@ class AuditContext:
         else:
             # One aggregate over the vendor column (null vendor included) gives
             # the vendor table, its size and the number of amounts; it is
-            # cached because every rule reads it.
+            # written once because every rule reads it.
             per_vendor = (
                 df.groupBy("vendor")
                 .agg(
@@ -98,9 +99,8 @@ class AuditContext:
                     F.count(amount_value(df)).alias("n_amounts"),
                     F.avg(amount_value(df)).alias("mean_amount"),
                 )
-                .cache()
             )
-            self._cached.append(per_vendor)
+            per_vendor = settled(per_vendor)
             sizes = per_vendor.agg(
                 F.count_if(F.col("vendor").isNotNull()).alias("vendors"),
                 F.sum("n_amounts").alias("amounts"),
@@ -111,12 +111,6 @@ class AuditContext:
             self.amount_threshold = exact_quantile(df, amount_value(df), s.quantile, count=amounts)
             self.frequency_threshold = exact_quantile(self.vendors, "n", s.quantile, count=self.n_vendors)
 
-    def release(self) -> None:
-        """Drop the cached vendor and duplicate-key tables (results stay correct, only slower)."""
-        for cached in self._cached:
-            cached.unpersist()
-        self._cached.clear()
-
     # Per-row pieces -----------------------------------------------------
 
     def _vendor_side(self) -> DataFrame:
@@ -151,7 +145,6 @@ class AuditContext:
             keys = duplicate_keys(self.df, self.settings.keys, self.settings.by)
             if not self.settings.by:
                 keys = checked_broadcast(keys, BROADCAST_KEYS)
-                self._cached.append(keys)
             self._keys = keys
         return self._keys
 
@@ -187,7 +180,7 @@ class AuditContext:
         deviates = (F.col("_a_amount") < F.lit(s.low) * mean) | (F.col("_a_amount") > F.lit(s.high) * mean)
         missing_cols = list(s.missing_columns) if s.missing_columns is not None else cols
         return joined.select(
-            *[F.col(c) for c in cols],
+            *[quoted(c) for c in cols],
             F.col("_k_rows").isNotNull().alias(FLAG_COLUMNS[DUPLICATE]),
             F.coalesce(above, F.lit(False)).alias(FLAG_COLUMNS[ANOMALY]),
             any_missing(df, missing_cols).alias(FLAG_COLUMNS[MISSING_DATA]),
@@ -198,7 +191,7 @@ class AuditContext:
     # Single rules ---------------------------------------------------------
 
     def _labelled(self, rows: DataFrame, label: str) -> DataFrame:
-        return rows.select(*[F.col(c) for c in self.df.columns], F.lit(label).alias("risk_type"))
+        return rows.select(*[quoted(c) for c in self.df.columns], F.lit(label).alias("risk_type"))
 
     def duplicates(self) -> DataFrame:
         base = self.df.withColumn("_a_amount", amount_value(self.df))
@@ -260,12 +253,22 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str] = DUPLICATE_KEYS, by: Sequ
     )
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the session's checkpoint folder.
+
+    Unlike a cached table it is tied to this very result: a later query over the
+    same path, whose files may have changed, never picks it up.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def checked_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    """``df`` cached and counted; marked for broadcast when it has at most ``limit`` rows.
+    """``df`` written once and counted; marked for broadcast when it has at most ``limit`` rows.
 
     Above the limit the caller's join shuffles both sides instead.
     """
-    df = df.cache()
+    df = settled(df)
     return F.broadcast(df) if df.count() <= limit else df
 
 
@@ -301,7 +304,7 @@ def flag_duplicates(df: DataFrame, keys: Sequence[str] = DUPLICATE_KEYS) -> Data
     base = df.withColumn("_a_amount", amount_value(df))
     found = checked_broadcast(duplicate_keys(df, keys), BROADCAST_KEYS)
     rows = base.join(found, duplicate_match(base, found, keys, ()), "left_semi")
-    return rows.select(*[F.col(c) for c in df.columns], F.lit(DUPLICATE).alias("risk_type"))
+    return rows.select(*[quoted(c) for c in df.columns], F.lit(DUPLICATE).alias("risk_type"))
 
 
 def flag_anomalies(df: DataFrame, q: float = 0.9) -> DataFrame:
@@ -331,7 +334,7 @@ def flag_amount_deviation(df: DataFrame, low: float = 0.2, high: float = 2.0) ->
     mean = F.col("_v_mean")
     joined = df.join(means, F.col("vendor") == F.col("_v_vendor"), "inner")
     hit = (amt < F.lit(low) * mean) | (amt > F.lit(high) * mean)
-    return joined.where(hit).select(*[F.col(c) for c in df.columns], F.lit(AMOUNT_DEVIATION).alias("risk_type"))
+    return joined.where(hit).select(*[quoted(c) for c in df.columns], F.lit(AMOUNT_DEVIATION).alias("risk_type"))
 
 
 def annotate_risk_flags(df: DataFrame, settings: AuditSettings | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_audit.functions.columns import amount_value, require_columns
+from ledger_audit.functions.columns import amount_value, require_columns, quoted
 from ledger_audit.operators.rules import BROADCAST_KEYS, checked_broadcast
 
 
@@ -69,4 +69,4 @@ def variant_duplicate_payments(df: DataFrame) -> DataFrame:
         & F.col("_a_amount").eqNullSafe(F.col("_h_amount"))
         & F.col("date").eqNullSafe(F.col("_h_date"))
     )
-    return keyed.join(hidden, match, "left_semi").select(*[F.col(c) for c in df.columns], "vendor_key")
+    return keyed.join(hidden, match, "left_semi").select(*[quoted(c) for c in df.columns], "vendor_key")

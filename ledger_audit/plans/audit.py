@@ -67,7 +67,6 @@ def run_audit(
     checkpoint_root(df.sparkSession)
     ctx = AuditContext(df, settings)
     found = findings(ctx.annotate(), ctx.df.columns).checkpoint(eager=True)
-    ctx.release()
     report = sort_report(found, tiebreak)
     run = AuditRun(report=report)
     run.written["report"] = write_report(report, f"{out_dir}/{REPORT_FILE}")

@@ -27,15 +27,19 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_audit.session import path_exists, scratch_path
+from ledger_audit.session import checkpoint_root, path_exists, scratch_path
 from ledger_audit.sources.ledger_exports import load_exports
 
 FILES_PER_BATCH = 100
+LEDGER_SCHEMA = (
+    "file_id long, line_no long, invoice_id long, vendor string, amount double, "
+    "date string, description string, exported_at timestamp, batch long"
+)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if path_exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
@@ -71,37 +75,31 @@ def ingest_new_exports(
     files_per_batch: int = FILES_PER_BATCH,
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Load every listed file not yet loaded, batch by batch; return the ledger.
+    """Load every listed and delivered file not yet loaded; return the ledger.
+
+    All pending files are parsed in one pass. A listed file without lines stays
+    open until it is delivered.
 
     ``lines`` are the export lines (``file_id``, ``line_no``, ``line``),
     ``manifest`` the listed files (``file_id``, ``exported_at``). Files with
     lines that are not listed are not loaded. ``max_batches`` stops the run
     early, as a stop would; the next call resumes where it ended.
     """
-    plan = _extend_plan(spark, manifest, state, files_per_batch)
+    delivered = manifest.join(lines.select("file_id").distinct(), "file_id", "left_semi")
+    plan = _extend_plan(spark, delivered, state, files_per_batch)
     done = _read_or_empty(spark, f"{state}/done", "batch long")
     todo = plan.select("batch").distinct().join(done, "batch", "left_anti")
     pending = sorted(r.batch for r in todo.collect())
     if max_batches is not None:
         pending = pending[:max_batches]
-    for batch in pending:
-        files = plan.where(F.col("batch") == F.lit(batch)).select("file_id", "exported_at")
-        batch_lines = lines.join(F.broadcast(files.select("file_id")), "file_id", "left_semi")
-        loaded = load_exports(batch_lines, files)
-        rows = loaded.records.join(F.broadcast(files), "file_id").withColumn("batch", F.lit(batch).cast("long"))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{state}/ledger")
-        rejects = loaded.rejects.withColumn("batch", F.lit(batch).cast("long"))
-        rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
-            f"{state}/rejects"
-        )
-        spark.createDataFrame([(batch,)], "batch long").write.mode("append").parquet(f"{state}/done")
-    if not path_exists(spark, f"{state}/ledger"):
-        return spark.createDataFrame(
-            [],
-            "file_id long, line_no long, invoice_id long, vendor string, amount double, "
-            "date string, description string, exported_at timestamp",
-        )
-    return spark.read.parquet(f"{state}/ledger").select(
+    if pending:
+        checkpoint_root(spark)
+        files = plan.where(F.col("batch").isin(pending))
+        loaded = load_exports(lines.join(files, "file_id", "left_semi"), stage=True)
+        for rows, name in ((loaded.records.join(files, "file_id"), "ledger"), (loaded.rejects.join(files, "file_id"), "rejects")):
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{state}/{name}")
+        spark.createDataFrame([(b,) for b in pending], "batch long").write.mode("append").parquet(f"{state}/done")
+    return _read_or_empty(spark, f"{state}/ledger", LEDGER_SCHEMA).select(
         "file_id", "line_no", "invoice_id", "vendor", "amount", "date", "description", "exported_at"
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledger_audit.functions.columns import (
     INVOICE_FIELDS,
@@ -24,6 +25,9 @@ def validate_invoices(df: DataFrame) -> DataFrame:
     """
     require_columns(df, INVOICE_FIELDS)
     require_types(df)
+    for name, kinds, what in (("date", (T.StringType,), "text"), ("amount", (T.DoubleType, T.FloatType), "floating point")):
+        if not isinstance(df.schema[name].dataType, kinds):
+            raise ValueError(f"column {name} must be {what}, found {df.schema[name].dataType.simpleString()}")
     out = [
         amount_value(df, "amount").alias("amount") if c == "amount" else F.col(c)
         for c in df.columns

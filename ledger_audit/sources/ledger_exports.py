@@ -64,8 +64,9 @@ NULL_TOKENS = (
 # Lines per chunk of the distributed prefix sums.
 CHUNK_LINES = 8192
 
-# One field: a quoted run (quotes doubled inside) or anything up to a comma.
-_FIELD = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after its comma: a quoted run (quotes doubled inside) or anything up
+# to the next comma. Possessive, so that long fields need no stack.
+_FIELD = ',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 _INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 _NUMBER = r"^\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|inf|Inf|INF|infinity|Infinity|INFINITY)\s*$"
 
@@ -144,7 +145,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     applies, or null.
     """
     blank = F.regexp_replace(F.col("text"), "[ \t]", "") == ""
-    fields = F.regexp_extract_all(F.col("text"), F.lit(_FIELD), F.lit(1))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(_FIELD), F.lit(1))
     parsed = records.where(~blank | (F.col("line_no") == 1)).select(
         "file_id",
         "line_no",
@@ -189,18 +190,29 @@ def load_exports(
     ``records``: ``file_id``, ``line_no`` (first physical line), ``invoice_id``
     BIGINT, ``vendor``, ``amount`` DOUBLE, ``date`` (text), ``description``,
     for accepted files only. ``rejects``: ``file_id``, ``reason`` and the first
-    offending ``line_no``; with a ``manifest`` (``file_id`` per listed file),
+    offending ``line_no``; a file whose last quote never closes is rejected before
+    its lines are joined into records; with a ``manifest`` (``file_id`` per listed file),
     listed files without lines are rejected as ``missing``. With ``stage`` the
     parsed records are checkpointed once (reliably, under the session's
     checkpoint folder), so reading both outputs parses the lines once.
     """
+    odd = F.pmod(F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit(""))), F.lit(2)) == 1
+    unclosed = (
+        lines.groupBy("file_id")
+        .agg(F.count_if(odd).alias("_odd"), F.max(F.when(odd, F.col("line_no"))).alias("line_no"))
+        .where("_odd % 2 = 1")
+        .select("file_id", F.lit("unclosed_quote").alias("reason"), "line_no")
+    )
+    if stage:
+        unclosed = unclosed.checkpoint(eager=True)
+    files = lines.select("file_id").distinct()
+    lines = lines.join(unclosed, "file_id", "left_anti")
     parsed = parse_records(assemble_records(lines, chunk_lines))
     if stage:
         parsed = parsed.checkpoint(eager=True)
     header = parsed.where(F.col("line_no") == 1).select("file_id", F.col("_header_ok").alias("_ok"))
-    files = lines.select("file_id").distinct()
     bad_header = (
-        files.join(header, "file_id", "left")
+        lines.select("file_id").distinct().join(header, "file_id", "left")
         .where(~F.coalesce(F.col("_ok"), F.lit(False)))
         .select("file_id", F.lit("bad_header").alias("reason"), F.lit(1).cast("long").alias("line_no"))
     )
@@ -211,6 +223,7 @@ def load_exports(
         .select("file_id", F.col("_first._reason").alias("reason"), F.col("_first.line_no").alias("line_no"))
     )
     broken = bad_header.unionByName(first_bad.join(bad_header.select("file_id"), "file_id", "left_anti"))
+    broken = broken.unionByName(unclosed)
     rejects = broken
     if manifest is not None:
         missing = (

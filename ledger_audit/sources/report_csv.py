@@ -129,13 +129,12 @@ def read_transactions(spark: SparkSession, path: str, *, multi_line: bool = True
     surplus = F.col(corrupt).isNotNull() & reparsed[f"_f{len(names)}"].isNotNull()
     error = F.raise_error(F.concat(F.lit("record has more fields than the header: "), F.col(corrupt)))
     cols = []
-    for i, name in enumerate(names):
+    for name in names:
         c = F.when(F.col(name).isin(*NULL_TOKENS), F.lit(None)).otherwise(F.col(name))
         if name == "invoice_id":
             c = c.cast("long")
         elif name == "amount":
             c = c.cast("double")
-        if i == 0:
-            c = F.when(surplus, error).otherwise(c)
+        c = F.when(surplus, error).otherwise(c)
         cols.append(c.alias(name))
     return raw.select(*cols)
