@@ -84,8 +84,8 @@ def shingles(codes: np.ndarray, counts: np.ndarray, size: int) -> list[np.ndarra
         if n >= size:
             found.append(np.unique(rolled[end - n : end - size + 1]))
         else:
-            short = np.uint64(n)
-            for code in codes[end - n : end]:
-                short = np.multiply(short, BASE) + code
-            found.append(np.array([short] if n else [], np.uint64))
+            short = np.full(min(n, 1), n, np.uint64)
+            for i in range(end - n, end):
+                short = short * BASE + codes[i : i + 1]
+            found.append(short)
     return found
