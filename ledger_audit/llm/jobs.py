@@ -15,6 +15,7 @@ from ledger_audit.llm import (
     mixing,
     near_copies,
     packing,
+    quality,
     repeats,
     toxicity,
     word_pieces,
@@ -73,6 +74,12 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the texts labelled good, and whether it is kept."""
+    good = _table(spark, tables_dir, "labels").where("quality = 1")
+    return quality.judge_quality(_table(spark, tables_dir, "documents"), good)
+
+
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding with all others."""
     vectors = _table(spark, tables_dir, "embeddings")
