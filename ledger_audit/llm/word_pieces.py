@@ -20,8 +20,10 @@ from pyspark.sql import types as T
 
 from ledger_audit.llm.words import split_words, text_slices, word_codes
 
-SLICE_CHARS = 3_000_000
+SLICE_CHARS = 1_000_000
 KNOWN_CHUNKS = 4_000_000
+#: Strings handed to the tokenizer at once; its results take far more memory than the ids kept.
+CALL_STRINGS = 400
 MARKS = ",."
 
 
@@ -42,7 +44,7 @@ class ChunkEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.closes_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.closes_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.mark_ids = np.array([0, *(ids[0] for ids in self._encode(list(MARKS)))], dtype=np.uint32)
+        self.mark_ids = np.array([0, *self._encode(list(MARKS))[0]], dtype=np.uint32)
         self.forget()
 
     def forget(self) -> None:
@@ -52,13 +54,19 @@ class ChunkEncoder:
         self.lengths = np.zeros(0, np.int32)
         self.starts = np.zeros(0, np.int64)
 
-    def _encode(self, chunks: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+    def _encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all chunks in a row, and how many each has."""
+        ids, lengths = [], []
+        for i in range(0, len(chunks), CALL_STRINGS):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(chunks[i : i + CALL_STRINGS], add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            lengths.extend(map(len, found))
+        return np.concatenate(ids), np.array(lengths, np.int64)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids and lengths of alphabetic words, many to a call; each ends at its word-closing id."""
         joined = [" ".join(words[i : i + 50]) for i in range(0, len(words), 50)]
-        ids = np.fromiter(chain.from_iterable(self._encode(joined)), np.uint32)
+        ids, _ = self._encode(joined)
         return ids, np.diff(np.flatnonzero(self.closes_word[ids]), prepend=-1)
 
     def _find(self, codes: np.ndarray) -> np.ndarray:
@@ -93,9 +101,7 @@ class ChunkEncoder:
             else:
                 others.append(chunk)
         if others:
-            encoded = self._encode(others)
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            self._add_units(others, np.fromiter(chain.from_iterable(encoded), np.uint32), lengths)
+            self._add_units(others, *self._encode(others))
         if words:
             codes = word_codes(words)
             new = list({words[i] for i in np.flatnonzero(self._find(codes) < 0)})
