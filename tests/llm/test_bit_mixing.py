@@ -43,3 +43,23 @@ def test_scores(documents):
     for _ in range(2):
         assert np.allclose(speller.known(short, codes), speller.spell(short))
     assert bit_mixing.score_texts(docs.limit(0), training, bit_mixing.fit_mixer(docs.limit(0))).count() == 0
+
+
+def test_word_order_counts(documents):
+    draw = random.Random(8)
+    after = {w: draw.sample([f"w{i}" for i in range(40)], 2) for w in [f"w{i}" for i in range(40)]}
+
+    def chain():
+        words = ["w0"]
+        while len(words) < 100:
+            words.append(draw.choice(after[words[-1]]))
+        return words
+
+    texts = [chain() for _ in range(300)]
+    shuffled = [draw.sample(t, len(t)) for t in texts[:30]]
+    docs, training = documents([" ".join(t) for t in texts + shuffled]), F.col("doc_id").between(30, 299)
+    rows = sorted(bit_mixing.score_texts(docs, training, bit_mixing.fit_mixer(docs.where(training))).collect())
+    for ordered, mingled in zip(rows[:30], rows[300:]):
+        assert math.isclose(ordered["base_score"], mingled["base_score"], rel_tol=1e-9)
+        assert ordered["score"] > 0.6 * ordered["base_score"]
+        assert ordered["score"] > mingled["score"] + 20
