@@ -3,7 +3,8 @@
 Labels come from fault seeding: a copy of the ledger with planted
 duplicates, blanked values and extreme amounts marks which rows are
 faulty, so the model learns what planted faults look like from features a
-rule would also see. Features are built with built-in expressions from
+rule would also see. Every kind of fault is planted in proportion to the ledger,
+so none fades from view as the ledger grows. Features are built with built-in expressions from
 the same per-vendor and duplicate-key aggregates the rules use; training is
 Spark ML's distributed logistic regression, and scoring is a plain
 projection, so both scale with the cluster.
@@ -18,12 +19,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.functions.columns import amount_value, require_columns, quoted
 from ledger_audit.functions.draws import uniform_draw
-from ledger_audit.operators.faults import seed_faults
+from ledger_audit.operators.faults import inject_missing
 from ledger_audit.operators.rules import duplicate_keys
 
 FEATURES = (
@@ -39,6 +40,31 @@ FEATURES = (
     "load_delay_days",
 )
 
+DUPLICATE_SHARE = 0.015
+OUTLIER_SHARE = 0.005
+OUTLIER_AMOUNTS = (80000.0, 200000.0)
+
+
+def plant_shares(df: DataFrame, seed: int) -> DataFrame:
+    """``df`` with blanked values, copied rows and extreme amounts, each a fixed share of its rows.
+
+    ``_planted`` is 1 on blanked and appended rows, else 0. An appended row keeps
+    the invoice number of its source.
+    """
+    require_columns(df, ["invoice_id", "amount", "description"])
+
+    def present(rows: DataFrame) -> Column:
+        return amount_value(rows).isNotNull().cast("int") + F.col("description").isNotNull().cast("int")
+
+    blanked = inject_missing(df.withColumn("_planted", present(df)), seed=seed)
+    blanked = blanked.withColumn("_planted", (present(blanked) < F.col("_planted")).cast("double"))
+    marked = blanked.withColumn("_planted", F.lit(1.0))
+    copies = marked.where(uniform_draw(seed, "duplicate", "invoice_id") < F.lit(DUPLICATE_SHARE))
+    low, high = OUTLIER_AMOUNTS
+    amount = F.round(F.lit(low) + uniform_draw(seed, "outlier_amount", "invoice_id") * F.lit(high - low), 2)
+    outliers = marked.where(uniform_draw(seed, "outlier", "invoice_id") < F.lit(OUTLIER_SHARE))
+    return blanked.unionByName(copies).unionByName(outliers.withColumn("amount", amount.cast(df.schema["amount"].dataType)))
+
 
 def invoice_features(df: DataFrame) -> DataFrame:
     """The input rows with one numeric column per name in :data:`FEATURES`."""
@@ -102,15 +128,11 @@ def train_fraud_model(df: DataFrame, *, seed: int = 42, held_out: float = 0.2) -
 
     The split is by a hash draw of the invoice number, so copies of one
     invoice stay on the same side and the split does not depend on
-    partitioning.
+    partitioning. Rows that were not planted but share vendor, amount and date
+    with another row are left out: whether they are double payments is not known.
     """
-    seeded = seed_faults(df, seed=seed)
-    data = invoice_features(seeded.drop("fault")).join(
-        seeded.select("invoice_id", F.col("fault").isNotNull().cast("double").alias("label")).dropDuplicates(
-            ["invoice_id"]
-        ),
-        "invoice_id",
-    )
+    data = invoice_features(plant_shares(df, seed)).withColumnRenamed("_planted", "label")
+    data = data.where((F.col("label") == 1) | (F.col("log_key_rows") <= F.log1p(F.lit(1.0))))
     side = uniform_draw(seed, "model_split", "invoice_id")
     train = data.where(side >= F.lit(held_out))
     test = data.where(side < F.lit(held_out))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from ledger_audit.operators.faults import seed_faults
 from ledger_audit.operators.model import FEATURES, invoice_features, train_fraud_model
 from tests.conftest import data_dir
 
@@ -20,3 +23,11 @@ def test_features_keep_every_row(spark):
     feats = invoice_features(df)
     assert feats.count() == df.count()
     assert all(c in feats.columns for c in FEATURES)
+
+
+def test_every_fault_stands_out_on_a_larger_ledger(spark):
+    df = spark.read.parquet(f"{data_dir('sf0.1')}/invoices.parquet")
+    seeded = seed_faults(df, seed=7)
+    scored = train_fraud_model(df).score(seeded).groupBy(F.coalesce("fault", F.lit("none")).alias("fault"))
+    medians = dict(scored.agg(F.percentile_approx("risk_score", 0.5)).collect())
+    assert all(medians[kind] > 10 * medians["none"] for kind in ("missing", "duplicate", "outlier"))
