@@ -147,15 +147,16 @@ def _lexicon(labelled: DataFrame, languages: list[str]) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, languages: list[str], seed: int) -> list[tuple[str, list[str]]]:
-    """Passages from seeded places of labelled texts, about as many for each language."""
+    """Passages from seeded places of labelled texts, about as many for each language; copies of a text count once."""
     per_language = max(1, SAMPLE_SPANS // len(languages))
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    key = F.xxhash64("text")
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(key).alias("n"))
     draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 30)) / float(1 << 30)
-    picked = labelled.join(sizes, "lang").where(draw * F.col("n") < per_language)
+    picked = labelled.join(F.broadcast(sizes), "lang").where(draw * F.col("n") < per_language)
     words = F.split("text", r"[\x20\x09-\x0D]+")
     begin = F.floor(F.pmod(F.xxhash64(F.lit(seed + 1), "text"), F.greatest(F.size(words) - SPAN_WORDS, F.lit(0)) + 1)) + 1
-    spans = picked.select("lang", F.slice(words, begin.cast("int"), F.lit(SPAN_WORDS)).alias("words"))
-    rows = spans.orderBy("lang", "words").limit(4 * SAMPLE_SPANS).collect()
+    spans = picked.select("lang", key.alias("key"), F.slice(words, begin.cast("int"), F.lit(SPAN_WORDS)).alias("words"))
+    rows = spans.dropDuplicates(["lang", "key"]).orderBy("lang", "key").collect()
     return [(r["lang"], " ".join(r["words"]).lower().split()) for r in rows]
 
 

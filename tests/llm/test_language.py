@@ -64,3 +64,13 @@ def test_no_labels_and_filter(documents, field):
     assert {r["lang_pred"] for r in language.detect_languages(docs, None).collect()} == {"und"}
     left = language.drop_unreadable(docs, field)
     assert left.columns == docs.columns and [r["doc_id"] for r in left.collect()] == [0]
+
+
+def test_copies_do_not_crowd_out_the_sample(documents):
+    draw = random.Random(3)
+    rows = [(made_up_text(draw, lang, 20), lang, "web") for lang in SYLLABLES for _ in range(500)]
+    labelled = documents(rows + [("the same thing", "en", "web")] * 20_000).select("text", "lang")
+    spans = language._sample(labelled, sorted(SYLLABLES), seed=5)
+    assert len({(lang, *words) for lang, words in spans}) == len(spans)
+    for own in SYLLABLES:
+        assert sum(lang == own for lang, _ in spans) > 450
