@@ -14,12 +14,15 @@ from ledger_audit.llm import (
     metric_search,
     mixing,
     near_copies,
+    near_vectors,
     packing,
     quality,
     repeats,
     toxicity,
+    whitening,
     word_pieces,
 )
+from ledger_audit.llm import hard_negatives as negatives
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -98,3 +101,21 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every text without passages of 400 bytes or more that occur elsewhere."""
     cleaned = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near vectors of other labels for every fiftieth embedding; a seventh of the labels is moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, tables_dir, "embeddings").withColumn("label", moved)
+    return negatives.mine_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 32 leading components of all, scaled to variance one."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"))
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of every embedding at a cosine of 0.9, and which one of each component is kept."""
+    found = near_vectors.near_vectors(_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
