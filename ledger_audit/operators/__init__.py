@@ -1,11 +1,14 @@
 """Audit operators: rules, statistics, report tables, chart tables and fault seeding."""
 
+from ledger_audit.operators.changes import audit_changes
 from ledger_audit.operators.charts import (
     amount_histogram,
     amount_trend,
+    vendor_axis,
     vendor_date_density,
     vendor_date_matrix,
 )
+from ledger_audit.operators.cleaning import judge_invoices, once_per_invoice
 from ledger_audit.operators.faults import (
     fault_recall,
     inject_duplicates,
@@ -38,6 +41,7 @@ from ledger_audit.operators.rules import (
     flag_frequent_vendors,
     flag_missing,
 )
+from ledger_audit.operators.scorecard import source_system_scorecard
 from ledger_audit.operators.stats import (
     amount_threshold,
     approx_amount_threshold,
@@ -47,6 +51,7 @@ from ledger_audit.operators.stats import (
     vendor_mean_amount,
     vendor_stats,
 )
+from ledger_audit.operators.vendors import vendor_digit_test, vendor_monthly_spend
 
 __all__ = [
     "AuditContext",
@@ -56,6 +61,7 @@ __all__ = [
     "amount_trend",
     "annotate_risk_flags",
     "approx_amount_threshold",
+    "audit_changes",
     "audit_summary",
     "duplicate_groups",
     "duplicate_keys",
@@ -72,18 +78,24 @@ __all__ = [
     "inject_missing",
     "inject_outliers",
     "invoice_risk_labels",
+    "judge_invoices",
     "late_load_report",
     "monthly_risk_counts",
+    "once_per_invoice",
     "preview",
     "risk_distribution",
     "risk_report",
     "seed_faults",
     "sort_report",
+    "source_system_scorecard",
+    "vendor_axis",
     "vendor_date_density",
     "vendor_date_matrix",
     "vendor_deviation_bounds",
+    "vendor_digit_test",
     "vendor_frequency",
     "vendor_mean_amount",
+    "vendor_monthly_spend",
     "vendor_risk_summary",
     "vendor_stats",
 ]

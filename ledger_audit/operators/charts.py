@@ -6,12 +6,11 @@ the risk mix pie is :func:`ledger_audit.operators.report.risk_distribution`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_audit.functions.columns import amount_value, day_of, require_columns
+from ledger_audit.functions.numbering import numbered
 
 # Rows per block of the distributed trailing window in :func:`amount_trend`.
 TREND_BLOCK_ROWS = 500_000
@@ -154,16 +153,25 @@ def vendor_date_density(df: DataFrame) -> DataFrame:
     )
 
 
-def vendor_date_matrix(df: DataFrame, vendors: Sequence[str] | None = None) -> DataFrame:
-    """The wide, zero-filled day-by-vendor form of :func:`vendor_date_density`.
+def vendor_axis(df: DataFrame) -> DataFrame:
+    """Every vendor with a dated row, in code point order, with its ``position`` from 0."""
+    require_columns(df, ["vendor", "date"])
+    dated = df.where(F.col("vendor").isNotNull() & F.col("date").isNotNull())
+    return numbered(dated.select("vendor").distinct(), "vendor")
+
+
+def vendor_date_matrix(df: DataFrame, axis: DataFrame) -> DataFrame:
+    """The zero-filled day-by-vendor form of :func:`vendor_date_density`.
 
-    Pass ``vendors`` to fix the columns; otherwise they are discovered, which
-    is an extra job capped by ``spark.sql.pivotMaxValues``.
+    One row per date, with ``counts`` holding a number for each vendor of ``axis``
+    (from :func:`vendor_axis`) in its order. A date's non-zero cells meet in one task,
+    which is no more than its row holds.
     """
-    density = vendor_date_density(df)
-    grouped = density.groupBy("date")
-    pivoted = grouped.pivot("vendor", list(vendors)) if vendors is not None else grouped.pivot("vendor")
-    wide = pivoted.agg(F.first("n"))
-    names = wide.columns
-    plain = wide.toDF("date", *[f"_{i}" for i in range(1, len(names))]).orderBy("date")
-    return plain.select("date", *[F.coalesce(c, F.lit(0)) for c in plain.columns[1:]]).toDF(*names)
+    width = axis.count()
+    cells = vendor_date_density(df).join(axis, "vendor").groupBy("date")
+    cells = cells.agg(F.array_sort(F.collect_list(F.struct("position", "n"))).alias("cells"))
+    zeros = lambda count: F.array_repeat(F.lit(0).cast("long"), count.cast("int"))
+    before = lambda i: F.coalesce(F.get("cells", i - 1)["position"], F.lit(-1))
+    filled = F.flatten(F.transform("cells", lambda cell, i: F.concat(zeros(cell["position"] - before(i) - 1), F.array(cell["n"]))))
+    last = F.element_at("cells", -1)["position"]
+    return cells.select("date", F.concat(filled, zeros(F.lit(width) - last - 1)).alias("counts")).orderBy("date")

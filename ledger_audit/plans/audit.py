@@ -2,7 +2,7 @@
 
 A run reads a ledger, applies the five rules once (one annotated pass whose
 findings are checkpointed, so the report and its summary tables do not
-re-run the rules), writes the report as one headed CSV file when it has rows
+re-run the rules), writes the report as ordered, headed CSV parts when it has rows
 and writes each chart table as Parquet under the output folder.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledger_audit import operators as ops
 from ledger_audit.functions.columns import INVOICE_FIELDS, require_columns, valid_day
 from ledger_audit.operators.report import findings, report_order, sort_report
-from ledger_audit.operators.rules import AuditContext, AuditSettings
+from ledger_audit.operators.rules import AuditContext, AuditSettings, settled
 from ledger_audit.session import checkpoint_root, scratch_path
 from ledger_audit.sources.ledger_exports import FIELDS, LedgerLoad, load_exports
 from ledger_audit.sources.report_csv import read_report_csv, write_report
@@ -58,10 +58,11 @@ def run_audit(
 ) -> AuditRun:
     """Run all five rules on ``df`` and write the report and chart tables.
 
-    Writes ``risks_report.csv`` (only when there are findings), then the
+    Writes the folder ``risks_report.csv`` (only when there are findings), then the
     vendor frequency, histogram and risk mix tables, checks every date, then
-    writes the trend and density tables. A malformed date raises
-    :class:`MalformedDateError` after the report is written.
+    writes the trend and density tables. Malformed dates stop the run before
+    these two: they are written to ``malformed_dates`` with their row counts, and
+    :class:`MalformedDateError` is raised.
     """
     require_columns(df, INVOICE_FIELDS)
     checkpoint_root(df.sparkSession)
@@ -69,13 +70,15 @@ def run_audit(
     found = findings(ctx.annotate(), ctx.df.columns).checkpoint(eager=True)
     report = sort_report(found, tiebreak)
     run = AuditRun(report=report)
-    run.written["report"] = write_report(report, f"{out_dir}/{REPORT_FILE}")
+    run.written["report"] = write_report(report, f"{out_dir}/{REPORT_FILE}", single_file=False)
     run.written["vendor_frequency"] = _write_table(ops.vendor_frequency(df), f"{out_dir}/vendor_frequency")
     run.written["amount_histogram"] = _write_table(ops.amount_histogram(df), f"{out_dir}/amount_histogram")
     run.written["risk_distribution"] = _write_table(ops.risk_distribution(found), f"{out_dir}/risk_distribution")
-    bad = df.where(F.col("date").isNotNull() & ~valid_day("date")).select("date").limit(3).collect()
-    if bad:
-        examples = ", ".join(repr(r.date) for r in bad)
+    bad = df.where(F.col("date").isNotNull() & ~valid_day("date")).groupBy("date").agg(F.count(F.lit(1)).alias("n"))
+    bad = settled(bad)
+    if not bad.isEmpty():
+        run.written["malformed_dates"] = _write_table(bad, f"{out_dir}/malformed_dates")
+        examples = ", ".join(repr(r.date) for r in bad.orderBy("date").limit(3).collect())
         raise MalformedDateError(f"dates not in yyyy-MM-dd form: {examples}", run)
     run.written["amount_trend"] = _write_table(ops.amount_trend(df), f"{out_dir}/amount_trend")
     run.written["vendor_date_density"] = _write_table(
@@ -124,9 +127,9 @@ def audit_from_csv_exports(spark: SparkSession, tables: str, out_dir: str | None
     """Read the CSV exports, audit them as one ledger and write the report.
 
     ``file_id`` and ``line_no`` are lineage: they do not count as missing data
-    and break ties in the report order. A malformed date stops the run after
-    the report is written (see :func:`run_audit`); the report is returned
-    either way.
+    and break ties in the report order. Malformed dates stop the run after the
+    report is written and are recorded (see :func:`run_audit`); the report is
+    returned either way.
     """
     records = _staged_records(spark, tables)
     settings = AuditSettings(missing_columns=FIELDS)
@@ -154,9 +157,18 @@ def per_file_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 def write_risk_report(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Write the invoice risk report as one headed CSV file and read it back."""
-    df = spark.read.parquet(f"{tables}/invoices.parquet")
-    report = ops.risk_report(df)
+    context = AuditContext(spark.read.parquet(f"{tables}/invoices.parquet"))
+    report = sort_report(settled(findings(context.annotate(), context.df.columns)))
     path = write_report(report, f"{out_dir or scratch_path(spark, 'report')}/{REPORT_FILE}")
     if path is None:
         return report.limit(0)
     return read_report_csv(spark, path, report.schema)
+
+
+def source_system_scorecard(spark: SparkSession, tables: str) -> DataFrame:
+    """Per source system: exports delivered, rejected and loaded, and the findings in their records."""
+    loaded = load_ledger(spark, tables)
+    records = settled(loaded.records)
+    annotated = AuditContext(records, AuditSettings(missing_columns=FIELDS)).annotate()
+    manifest, lines = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("ledger_files", "ledger_lines"))
+    return ops.source_system_scorecard(manifest, lines, loaded.rejects, annotated)

@@ -1,6 +1,6 @@
 """Incremental loading of newly listed CSV exports into a ledger table.
 
-State lives in a folder of three Parquet tables plus the target:
+State lives in a folder of Parquet tables beside the target:
 
 ``plan``
     Every listed file once, with the batch it belongs to. New files get new
@@ -11,7 +11,10 @@ State lives in a folder of three Parquet tables plus the target:
 ``done``
     One row per finished batch, written after the batch's rows.
 ``rejects``
-    Rejected and missing files of each batch, as in the export loader.
+    Rejected files of each batch, as in the export loader.
+``missing``
+    Files that were listed but not delivered when a run looked for them. An entry
+    is void once its file is in the plan (see :func:`files_not_loaded`).
 ``ledger``
     The loaded records with their file's ``exported_at``, partitioned by batch.
 
@@ -88,6 +91,9 @@ def ingest_new_exports(
     delivered = manifest.join(lines.select("file_id").distinct(), "file_id", "left_semi")
     plan = _extend_plan(spark, delivered, state, files_per_batch)
     done = _read_or_empty(spark, f"{state}/done", "batch long")
+    known = _read_or_empty(spark, f"{state}/missing", "file_id long")
+    missing = manifest.select("file_id").distinct().join(delivered, "file_id", "left_anti").join(known, "file_id", "left_anti")
+    missing.write.mode("append").parquet(f"{state}/missing")
     todo = plan.select("batch").distinct().join(done, "batch", "left_anti")
     pending = sorted(r.batch for r in todo.collect())
     if max_batches is not None:
@@ -104,6 +110,14 @@ def ingest_new_exports(
     )
 
 
+def files_not_loaded(spark: SparkSession, state: str) -> DataFrame:
+    """Every file that the runs so far could not load: ``file_id``, ``reason`` and first bad ``line_no``."""
+    rejects = _read_or_empty(spark, f"{state}/rejects", "file_id long, reason string, line_no long").select("file_id", "reason", "line_no")
+    plan = _read_or_empty(spark, f"{state}/plan", "file_id long").select("file_id")
+    missing = _read_or_empty(spark, f"{state}/missing", "file_id long").join(plan, "file_id", "left_anti")
+    return rejects.unionByName(missing.withColumns({"reason": F.lit("missing"), "line_no": F.lit(None).cast("long")}))
+
+
 def ingest_ledger_folder(spark: SparkSession, tables: str, state: str | None = None) -> DataFrame:
     """Ingest every listed export of a ledger folder into the ledger under ``state``."""
     lines = spark.read.parquet(f"{tables}/ledger_lines.parquet")

@@ -8,6 +8,8 @@ aggregate jobs first and hand back a one-row DataFrame.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ from ledger_audit import operators as ops
 from ledger_audit.functions.columns import ANOMALY, amount_above
 from ledger_audit.operators import variants
 from ledger_audit.operators.model import fraud_pattern_scores
-from ledger_audit.operators.rules import AuditContext
+from ledger_audit.operators.rules import AuditContext, settled
 from ledger_audit.operators.stats import approx_amount_threshold_value
-from ledger_audit.session import checkpoint_root
+from ledger_audit.session import checkpoint_root, scratch_path
 from ledger_audit.sources.invoices import validate_invoices
 
 
@@ -198,44 +200,6 @@ def _staged(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-__all__ = [
-    "amount_histogram",
-    "amount_threshold",
-    "amount_trend",
-    "annotate_risk_flags",
-    "approx_amount_threshold",
-    "approx_anomalies",
-    "audit_seeded_ledger",
-    "audit_summary",
-    "duplicate_groups",
-    "fault_recall",
-    "flag_amount_deviation",
-    "fraud_pattern_model",
-    "flag_anomalies",
-    "flag_duplicates",
-    "flag_frequent_vendors",
-    "flag_missing",
-    "frequency_threshold",
-    "frequent_vendor_list",
-    "inject_duplicates",
-    "inject_missing",
-    "inject_outliers",
-    "invoice_risk_labels",
-    "invoices_table",
-    "monthly_risk_counts",
-    "preview_invoices",
-    "read_invoices",
-    "risk_distribution",
-    "risk_report",
-    "seed_faults",
-    "vendor_date_density",
-    "vendor_deviation_bounds",
-    "vendor_frequency",
-    "vendor_mean_amount",
-    "vendor_risk_summary",
-]
-
-
 def fraud_pattern_model(spark: SparkSession, tables: str) -> DataFrame:
     """Every invoice with a learned ``risk_score`` (trained on a fault-seeded copy)."""
     return fraud_pattern_scores(invoices_table(spark, tables))
@@ -254,3 +218,38 @@ def variant_duplicate_payments(spark: SparkSession, tables: str) -> DataFrame:
 def late_load_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per vendor and load month, invoices that reached the ledger 30 or more days late."""
     return ops.late_load_report(invoices_table(spark, tables))
+
+
+def audit_changes(spark: SparkSession, tables: str, cutoff: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Findings that are new, still open or cleared since the audit of the ledger as loaded before ``cutoff``."""
+    return ops.audit_changes(invoices_table(spark, tables), cutoff)
+
+
+def clean_ledger(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Every payment once, without incomplete invoices.
+
+    The invoices set aside are written to ``set_aside`` under ``out_dir``, with
+    the ``reason`` and, for duplicates, the ``kept_invoice_id``.
+    """
+    judged = settled(ops.judge_invoices(invoices_table(spark, tables)))
+    out = out_dir or scratch_path(spark, "clean-ledger")
+    judged.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{out}/set_aside")
+    return judged.where(F.col("reason").isNull()).drop("reason", "kept_invoice_id")
+
+
+def vendor_monthly_spend(spark: SparkSession, tables: str) -> DataFrame:
+    """Spend per vendor and month beside the same month a year earlier."""
+    return ops.vendor_monthly_spend(invoices_table(spark, tables))
+
+
+def vendor_digit_test(spark: SparkSession, tables: str) -> DataFrame:
+    """Leading digits of each vendor's amounts against Benford's law."""
+    return ops.vendor_digit_test(invoices_table(spark, tables))
+
+
+def vendor_date_matrix(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Invoices per day as one array over all vendors, whose order is written to ``vendor_axis`` under ``out_dir``."""
+    df = invoices_table(spark, tables)
+    axis = f"{out_dir or scratch_path(spark, 'vendor-matrix')}/vendor_axis"
+    ops.vendor_axis(df).write.mode("errorifexists").parquet(axis)
+    return ops.vendor_date_matrix(df, spark.read.parquet(axis))

@@ -355,6 +355,68 @@ FROM rows GROUP BY vendor, load_month HAVING count(*) FILTER (WHERE late) > 0
 ORDER BY n_late DESC, vendor, load_month
 """.strip()
 
+FINDING_CHANGES = f"""
+WITH current AS ({_with("SELECT DISTINCT invoice_id, risk_type, vendor, amount, date FROM findings")}),
+earlier AS ({_with(
+    "SELECT DISTINCT invoice_id, risk_type, vendor, amount, date FROM findings",
+    source="(SELECT * FROM invoices WHERE loaded_at < TIMESTAMPTZ '2025-01-01 00:00:00+00')",
+)})
+SELECT coalesce(c.invoice_id, e.invoice_id) AS invoice_id, coalesce(c.risk_type, e.risk_type) AS risk_type,
+  CASE WHEN e.risk_type IS NULL THEN 'new' WHEN c.risk_type IS NULL THEN 'cleared' ELSE 'open' END AS status,
+  coalesce(c.vendor, e.vendor) AS vendor, coalesce(c.amount, e.amount) AS amount, coalesce(c.date, e.date) AS date
+FROM current c FULL JOIN earlier e ON c.invoice_id = e.invoice_id AND c.risk_type = e.risk_type
+""".strip()
+
+# Invoices once each, the complete ones among them, and the first payment of each key.
+_ONCE = """
+once AS (SELECT DISTINCT * FROM invoices),
+complete AS (
+  SELECT *, min(invoice_id) OVER (PARTITION BY vendor, amount, date) AS first_id FROM once
+  WHERE vendor IS NOT NULL AND date IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)
+)
+""".strip()
+CLEAN_INVOICES = f"WITH {_ONCE} SELECT {_COLS} FROM complete WHERE invoice_id = first_id"
+MONTHLY_SPEND = f"""
+WITH {_ONCE},
+spend AS (
+  SELECT vendor, CAST(date_trunc('month', CAST(date AS DATE)) AS DATE) AS month, count(*) AS n,
+         CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) AS total
+  FROM complete GROUP BY 1, 2
+),
+months AS (
+  SELECT vendor, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM spend GROUP BY vendor
+),
+filled AS (
+  SELECT m.vendor, m.month, coalesce(s.n, 0) AS n, coalesce(s.total, 0) AS total
+  FROM months m LEFT JOIN spend s ON s.vendor = m.vendor AND s.month = m.month
+)
+SELECT f.vendor, f.month, f.n, f.total, y.total AS year_ago_total
+FROM filled f LEFT JOIN filled y ON y.vendor = f.vendor AND y.month = f.month - INTERVAL 12 MONTH
+""".strip()
+LEADING_DIGITS = """
+WITH once AS (SELECT DISTINCT invoice_id, vendor, amount FROM invoices),
+digits AS (
+  SELECT vendor, CAST(regexp_extract(CAST(abs(amount) AS VARCHAR), '[1-9]') AS INTEGER) AS digit FROM once
+  WHERE vendor IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount) AND NOT isinf(amount) AND amount <> 0
+),
+counts AS (
+  SELECT v.vendor, d.range AS digit, (SELECT count(*) FROM digits x WHERE x.vendor = v.vendor AND x.digit = d.range) AS c
+  FROM (SELECT DISTINCT vendor FROM digits) v, range(1, 10) d
+),
+expected AS (SELECT *, sum(c) OVER (PARTITION BY vendor) * log10(1 + 1.0 / digit) AS e FROM counts)
+SELECT vendor, CAST(sum(c) AS BIGINT) AS n, list(c ORDER BY digit) AS digit_counts, sum((c - e) * (c - e) / e) AS chi_square
+FROM expected GROUP BY vendor
+""".strip()
+DAY_VENDOR_MATRIX = _with(
+    """
+SELECT d.date, list((SELECT count(i.a) FROM inv i WHERE i.vendor = v.vendor AND CAST(i.date AS DATE) = d.date) ORDER BY v.vendor) AS counts
+FROM (SELECT DISTINCT CAST(date AS DATE) AS date FROM inv WHERE date IS NOT NULL AND vendor IS NOT NULL) d,
+  (SELECT DISTINCT vendor FROM inv WHERE date IS NOT NULL AND vendor IS NOT NULL) v
+GROUP BY d.date ORDER BY d.date
+"""
+)
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "read_invoices": VALIDATED_INVOICES,
@@ -392,6 +454,11 @@ BY_QUERY = {
     "vendor_name_variants": SPELLING_VARIANTS,
     "variant_duplicate_payments": HIDDEN_DOUBLE_PAYMENTS,
     "late_load_report": LATE_LOADS,
+    "audit_changes": FINDING_CHANGES,
+    "clean_ledger": CLEAN_INVOICES,
+    "vendor_monthly_spend": MONTHLY_SPEND,
+    "vendor_digit_test": LEADING_DIGITS,
+    "vendor_date_matrix": DAY_VENDOR_MATRIX,
 }
 
 # Streams whose final result has the same reference SQL as a batch query.

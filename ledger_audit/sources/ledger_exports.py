@@ -4,164 +4,57 @@ Input is one row per physical line: ``file_id``, ``line_no`` (1-based) and
 ``line`` (the text without its newline). Each export starts with the header
 ``invoice_id,vendor,amount,date,description``; fields are comma-separated, a
 field may be double-quoted, a quote inside one is doubled, and a quoted field
-may hold commas and newlines, so one record can span several lines.
-
-How records are rebuilt without putting a file in one task:
-
-1. One trailing carriage return is dropped from each line, and each line's
-   count of quote characters is reduced to its parity.
-2. A line starts a record when the quote parity of all earlier lines of its
-   file is even. That running parity is a prefix sum over ``line_no``.
-3. The record number of a line is the running count of record starts, a
-   second prefix sum.
-4. Lines are grouped by (file, record number) and joined with newlines.
-
-A prefix sum per file is a window within chunks of :data:`CHUNK_LINES`
-lines plus a carry from earlier chunks (a much smaller window over chunk
-totals), so the busiest file is spread over many tasks.
-
-Fields are split with one regular expression (``regexp_extract_all``), then
-unquoted; empty fields and the null tokens below become null, quoted or not,
-and text is never trimmed. A file is rejected whole when its header is wrong
-or any record has more than five fields, a non-integer invoice number or a
-non-numeric amount.
+may hold commas and newlines, so one record can span several lines
+(:mod:`ledger_audit.sources.csv_records` puts them together).
+
+One trailing carriage return is dropped from each line; empty fields and null
+tokens become null, quoted or not, and text is never trimmed. A file is rejected
+whole when its header is wrong or any record has more than five fields, a
+non-integer invoice number or a non-numeric amount.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledger_audit.sources.csv_records import INTEGER, NUMBER, assemble_records, fields_of, is_blank
+
 HEADER = "invoice_id,vendor,amount,date,description"
 FIELDS = ("invoice_id", "vendor", "amount", "date", "description")
 
-# Text that reads as a missing value in any field: the empty field and these
-# tokens, compared exactly.
-NULL_TOKENS = (
-    "",
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "-1.#IND",
-    "-1.#QNAN",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "1.#QNAN",
-    "<NA>",
-    "N/A",
-    "NA",
-    "NULL",
-    "NaN",
-    "None",
-    "n/a",
-    "nan",
-    "null",
-)
-
 # Lines per chunk of the distributed prefix sums.
 CHUNK_LINES = 8192
 
-# One field after its comma: a quoted run (quotes doubled inside) or anything up
-# to the next comma. Possessive, so that long fields need no stack.
-_FIELD = ',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
-_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
-_NUMBER = r"^\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|inf|Inf|INF|infinity|Infinity|INFINITY)\s*$"
-
 
-def prefix_sum(df: DataFrame, value: Column, name: str, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Add ``name``: the running sum of ``value`` over each file's lines by ``line_no``.
+def parse_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """One row per record with its five text fields and a ``_reason`` for broken ones.
 
-    Inclusive of the row itself. Computed per chunk of ``chunk_lines`` lines
-    plus the total of the file's earlier chunks.
+    ``line_no`` is the record's first line. Blank records are left out. A file's
+    first record has ``_header_ok`` instead. ``_reason`` is the first of
+    ``surplus_field``, ``bad_invoice_id`` and ``bad_amount`` that applies, or null.
     """
-    chunk = F.floor(F.col("line_no") / F.lit(chunk_lines))
-    staged = df.withColumn("_chunk", chunk).withColumn("_v", value.cast("long"))
-    within = F.sum("_v").over(
-        Window.partitionBy("file_id", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    staged = staged.withColumn("_within", within)
-    carry = (
-        staged.groupBy("file_id", "_chunk")
-        .agg(F.sum("_v").alias("_t"))
-        .select(
-            "file_id",
-            "_chunk",
-            F.coalesce(
-                F.sum("_t").over(
-                    Window.partitionBy("file_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ).alias("_carry"),
-        )
-    )
-    return (
-        staged.join(carry, ["file_id", "_chunk"])
-        .withColumn(name, F.col("_carry") + F.col("_within"))
-        .drop("_chunk", "_v", "_within", "_carry")
-    )
-
-
-def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """One row per CSV record: ``file_id``, ``line_no`` of its first line, ``text``.
-
-    Records that are blank (empty or only spaces and tabs) are kept here and
-    dropped by :func:`parse_records`.
-    """
-    text = F.when(F.col("line").endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(
-        F.col("line")
-    )
-    quotes = F.length(text) - F.length(F.regexp_replace(text, '"', ""))
-    base = lines.select("file_id", "line_no", text.alias("text"), F.pmod(quotes, F.lit(2)).alias("_odd"))
-    with_parity = prefix_sum(base, F.col("_odd"), "_parity", chunk_lines)
-    starts = with_parity.withColumn(
-        "_start", (F.pmod(F.col("_parity") - F.col("_odd"), F.lit(2)) == 0).cast("int")
-    )
-    numbered = prefix_sum(starts, F.col("_start"), "_record", chunk_lines)
-    return numbered.groupBy("file_id", "_record").agg(
-        F.min("line_no").alias("line_no"),
-        F.concat_ws(
-            "\n",
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda s: s["text"]),
-        ).alias("text"),
-    )
-
-
-def _value(fields: Column, i: int) -> Column:
-    raw = F.get(fields, i)
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    inner = F.substr(raw, F.lit(2), F.length(raw) - 2)
-    unquoted = F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(raw)
-    return F.when(unquoted.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(unquoted)
-
-
-def parse_records(records: DataFrame) -> DataFrame:
-    """Split records into the five text fields and a ``_reason`` for broken ones.
-
-    Adds ``_header_ok`` on each file's first-line record. ``_reason`` is the
-    first of ``surplus_field``, ``bad_invoice_id`` and ``bad_amount`` that
-    applies, or null.
-    """
-    blank = F.regexp_replace(F.col("text"), "[ \t]", "") == ""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(_FIELD), F.lit(1))
-    parsed = records.where(~blank | (F.col("line_no") == 1)).select(
+    text = F.when(F.col("line").endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(F.col("line"))
+    chunk = F.floor(F.col("line_no") / chunk_lines)
+    records = assemble_records(lines.select("file_id", "line_no", chunk.alias("chunk"), text.alias("text")), "file_id", "chunk", "line_no")
+    records = records.withColumnRenamed("first", "line_no").where(~is_blank(F.col("text")) | (F.col("line_no") == 1))
+    typed = records.withColumn("_fields", fields_of(F.col("text"))).select(
         "file_id",
         "line_no",
         "text",
-        fields.alias("_fields"),
+        F.size("_fields").alias("_n_fields"),
+        *[F.get("_fields", F.lit(i)).alias(name) for i, name in enumerate(FIELDS)],
     )
-    values = [_value(F.col("_fields"), i).alias(name) for i, name in enumerate(FIELDS)]
-    typed = parsed.select("file_id", "line_no", "text", F.size("_fields").alias("_n_fields"), *values)
     reason = (
         F.when(F.col("_n_fields") > len(FIELDS), F.lit("surplus_field"))
-        .when(F.col("invoice_id").isNotNull() & ~F.col("invoice_id").rlike(_INTEGER), F.lit("bad_invoice_id"))
+        .when(F.col("invoice_id").isNotNull() & ~F.col("invoice_id").rlike(INTEGER), F.lit("bad_invoice_id"))
         .when(
             F.col("invoice_id").isNotNull() & F.col("invoice_id").try_cast("long").isNull(),
             F.lit("bad_invoice_id"),
         )
-        .when(F.col("amount").isNotNull() & ~F.col("amount").rlike(_NUMBER), F.lit("bad_amount"))
+        .when(F.col("amount").isNotNull() & ~F.col("amount").rlike(NUMBER), F.lit("bad_amount"))
     )
     return typed.select(
         "*",
@@ -190,29 +83,18 @@ def load_exports(
     ``records``: ``file_id``, ``line_no`` (first physical line), ``invoice_id``
     BIGINT, ``vendor``, ``amount`` DOUBLE, ``date`` (text), ``description``,
     for accepted files only. ``rejects``: ``file_id``, ``reason`` and the first
-    offending ``line_no``; a file whose last quote never closes is rejected before
-    its lines are joined into records; with a ``manifest`` (``file_id`` per listed file),
+    offending ``line_no``; with a ``manifest`` (``file_id`` per listed file),
     listed files without lines are rejected as ``missing``. With ``stage`` the
     parsed records are checkpointed once (reliably, under the session's
     checkpoint folder), so reading both outputs parses the lines once.
     """
-    odd = F.pmod(F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit(""))), F.lit(2)) == 1
-    unclosed = (
-        lines.groupBy("file_id")
-        .agg(F.count_if(odd).alias("_odd"), F.max(F.when(odd, F.col("line_no"))).alias("line_no"))
-        .where("_odd % 2 = 1")
-        .select("file_id", F.lit("unclosed_quote").alias("reason"), "line_no")
-    )
-    if stage:
-        unclosed = unclosed.checkpoint(eager=True)
     files = lines.select("file_id").distinct()
-    lines = lines.join(unclosed, "file_id", "left_anti")
-    parsed = parse_records(assemble_records(lines, chunk_lines))
+    parsed = parse_lines(lines, chunk_lines)
     if stage:
         parsed = parsed.checkpoint(eager=True)
     header = parsed.where(F.col("line_no") == 1).select("file_id", F.col("_header_ok").alias("_ok"))
     bad_header = (
-        lines.select("file_id").distinct().join(header, "file_id", "left")
+        files.join(header, "file_id", "left")
         .where(~F.coalesce(F.col("_ok"), F.lit(False)))
         .select("file_id", F.lit("bad_header").alias("reason"), F.lit(1).cast("long").alias("line_no"))
     )
@@ -223,7 +105,6 @@ def load_exports(
         .select("file_id", F.col("_first._reason").alias("reason"), F.col("_first.line_no").alias("line_no"))
     )
     broken = bad_header.unionByName(first_bad.join(bad_header.select("file_id"), "file_id", "left_anti"))
-    broken = broken.unionByName(unclosed)
     rejects = broken
     if manifest is not None:
         missing = (

@@ -1,4 +1,4 @@
-"""CSV files in and out: transaction CSVs and the written risk report.
+"""The risk report as a CSV file, written and read back.
 
 Written reports are headed CSV without an index column: null is an empty
 field, a field holding a comma, quote or newline is double-quoted with quotes
@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledger_audit.sources.ledger_exports import NULL_TOKENS
-
 _log = logging.getLogger(__name__)
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -58,14 +56,17 @@ def write_report(report: DataFrame, path: str, *, single_file: bool = True) -> s
     Parts are written in parallel, one per sorted partition. With
     ``single_file`` they are then joined, after a header, into the one file
     ``path`` by a streamed copy in order; otherwise ``path`` is a folder of
-    ordered parts with a header file. Nothing is written for an empty report,
+    ordered parts, each with the header. Nothing is written for an empty report,
     and an existing ``path`` is never replaced.
     """
     if report.isEmpty():
         _log.warning("the report has no rows; no file written to %s", path)
         return None
+    if not single_file:
+        report.write.mode("errorifexists").options(**{**WRITE_OPTIONS, "header": "true"}).csv(path)
+        return path
     spark = report.sparkSession
-    parts_dir = f"{path}.parts-{uuid.uuid4().hex[:12]}" if single_file else path
+    parts_dir = f"{path}.parts-{uuid.uuid4().hex[:12]}"
     report.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(parts_dir)
     header = ",".join(_csv_field(c) for c in report.columns) + "\n"
     jvm = spark.sparkContext._jvm
@@ -77,21 +78,18 @@ def write_report(report: DataFrame, path: str, *, single_file: bool = True) -> s
         (s.getPath() for s in statuses if s.getPath().getName().startswith("part-")),
         key=lambda p: p.getName(),
     )
-    target = Path(path) if single_file else Path(parts_dir + "/_header.csv")
-    out = fs.create(target, False)
+    out = fs.create(Path(path), False)
     try:
         out.write(bytearray(header.encode("utf-8")))
-        if single_file:
-            for part in parts:
-                stream = fs.open(part)
-                try:
-                    jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
-                finally:
-                    stream.close()
+        for part in parts:
+            stream = fs.open(part)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
+            finally:
+                stream.close()
     finally:
         out.close()
-    if single_file:
-        fs.delete(Path(parts_dir), True)
+    fs.delete(Path(parts_dir), True)
     return path
 
 
@@ -105,36 +103,3 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         for f in schema.fields
     ]
     return df.select(*cols)
-
-
-def read_transactions(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
-    """Scan headed transaction CSV files; column names come from the header.
-
-    Every column is read as text; empty fields and the null tokens become null
-    in any column, text is not trimmed, blank lines are skipped and short rows
-    are padded with null. ``invoice_id`` is then cast to BIGINT and ``amount``
-    to DOUBLE, and a value that does not cast stops the query. A row with more
-    fields than the header also stops the query (Spark's reader would drop the
-    surplus silently): rows the reader marks as malformed are parsed again with
-    one spare column, and a filled spare is an error. ``multi_line`` allows
-    quoted newlines, which makes each file one split.
-    """
-    options = {**READ_OPTIONS, "multiLine": str(multi_line).lower(), "mode": "PERMISSIVE"}
-    names = spark.read.options(**options).csv(path).columns
-    corrupt = "_corrupt_record"
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField(corrupt, T.StringType())])
-    raw = spark.read.options(**options).option("columnNameOfCorruptRecord", corrupt).schema(schema).csv(path)
-    spare = T.StructType([T.StructField(f"_f{i}", T.StringType()) for i in range(len(names) + 1)])
-    reparsed = F.from_csv(F.col(corrupt), spare.simpleString(), {"quote": '"', "escape": '"'})
-    surplus = F.col(corrupt).isNotNull() & reparsed[f"_f{len(names)}"].isNotNull()
-    error = F.raise_error(F.concat(F.lit("record has more fields than the header: "), F.col(corrupt)))
-    cols = []
-    for name in names:
-        c = F.when(F.col(name).isin(*NULL_TOKENS), F.lit(None)).otherwise(F.col(name))
-        if name == "invoice_id":
-            c = c.cast("long")
-        elif name == "amount":
-            c = c.cast("double")
-        c = F.when(surplus, error).otherwise(c)
-        cols.append(c.alias(name))
-    return raw.select(*cols)

@@ -125,9 +125,12 @@ def test_density_counts_amounts_per_observed_pair(edge):
 
 
 def test_matrix_is_zero_filled(edge):
-    wide = ops.vendor_date_matrix(edge, ["A", "B", "C", "D"]).collect()
-    assert len(wide) == 4
-    assert all(v is not None for r in wide for v in r)
+    axis = ops.vendor_axis(edge)
+    rows = ops.vendor_date_matrix(edge, axis).collect()
+    vendors = [r.vendor for r in axis.orderBy("position").collect()]
+    assert vendors == sorted(vendors) and len(rows) == 4
+    cells = {(r.date, v): n for r in rows for v, n in zip(vendors, r.counts, strict=True) if n}
+    assert cells == {(r.date, r.vendor): r.n for r in ops.vendor_date_density(edge).collect() if r.n}
 
 
 def test_annotation_flags_sum_to_report_rows(edge):
@@ -219,10 +222,11 @@ def test_wrong_type_is_named(spark):
         AuditContext(df)
 
 
-def test_vendor_name_with_a_dot_in_the_matrix(spark):
+def test_pairs_without_amounts_are_zero_in_the_matrix(spark):
     rows = [(1, "Acme Co.", 1.0, "2025-01-01", "x"), (2, "B.V. Two", None, "2025-01-02", "x")]
-    wide = ops.vendor_date_matrix(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert [tuple(r)[1:] for r in wide] == [(1, 0), (0, 0)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    assert [r.counts for r in ops.vendor_date_matrix(table, ops.vendor_axis(table)).collect()] == [[1, 0], [0, 0]]
+    assert ops.vendor_date_matrix(table.limit(0), ops.vendor_axis(table.limit(0))).count() == 0
 
 
 def test_malformed_date_stops_the_trend(spark):

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 from collections import defaultdict
 
 import pytest
 
-from ledger_audit.sources.ledger_exports import HEADER, NULL_TOKENS, load_exports
+from ledger_audit.sources.csv_records import NULL_TOKENS
+from ledger_audit.sources.ledger_exports import HEADER, load_exports
 from tests.conftest import data_dir
 
 NUMBER_CHARS = set("0123456789+-.eE")
@@ -38,15 +40,16 @@ def brute_force(lines, listed):
             starts.append(reader.line_num)
             parsed.append(rec)
         # csv.reader counts physical lines; map record ends back to first lines
-        first_lines = []
+        first_lines, blank = [], []
         prev_end = 0
         for end in starts:
             first_lines.append(rows[prev_end][0])
+            blank.append(not "".join(t for _, t in rows[prev_end:end]).strip(" \t"))
             prev_end = end
         bad = None
         out = []
-        for first, rec in zip(first_lines[1:], parsed[1:]):
-            if not rec or all(f.strip(" \t") == "" for f in rec) and len(rec) == 1:
+        for first, empty, rec in zip(first_lines[1:], blank[1:], parsed[1:]):
+            if empty:
                 continue
             vals = [None if f in NULL_TOKENS else f for f in rec]
             reason = None
@@ -95,6 +98,23 @@ def test_loader_matches_csv_module(spark, scale):
     assert got_records == sorted(want_records)
 
 
+def test_quotes_anywhere_match_csv_module(spark):
+    """Made-up lines with quotes at any place, closed or not, in chunks of three lines."""
+    draw = random.Random(4)
+    parts = ['"', '"', ",", "a", " ", "1", '""', "b", 'A 5" pipe']
+    line = lambda: "".join(draw.choices(parts, k=draw.randrange(7)))
+    start = lambda n: draw.choice([f"{n},A,3.5,2025-01-01,", f'{n},"', ""])
+    files = {f: [HEADER, *[start(n) + line() for n in range(draw.randrange(1, 15))]] for f in range(400)}
+    files[2000] = [HEADER, '7,A 5" pipe,3.5,2025-01-01,x', '8,B,1,2025-01-01,"y', 'z"']
+    lines = made_up(spark, files)
+    want_records, want_rejects = brute_force([tuple(r) for r in lines.collect()], set())
+    got = load_exports(lines, chunk_lines=3)
+    assert {r.file_id: (r.reason, r.line_no) for r in got.rejects.collect()} == want_rejects
+    key = lambda row: tuple(map(str, row))
+    assert sorted((tuple(r) for r in got.records.collect()), key=key) == sorted(want_records, key=key)
+    assert len(want_records) > 200 and (2000, 2, 7, 'A 5" pipe', 3.5, "2025-01-01", "x") in want_records
+
+
 def made_up(spark, files):
     """Lines of made-up export files: {file_id: [line, ...]}."""
     rows = [(fid, i + 1, line) for fid, lines in files.items() for i, line in enumerate(lines)]
