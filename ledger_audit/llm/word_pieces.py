@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 from ledger_audit.llm.words import split_words, text_slices, word_codes
 
 SLICE_CHARS = 1_000_000
-KNOWN_CHUNKS = 4_000_000
+#: Chunks a worker keeps, some 100 MB with the arrays made while the table grows.
+KNOWN_CHUNKS = 1_000_000
 #: Strings handed to the tokenizer at once; its results take far more memory than the ids kept.
 CALL_STRINGS = 400
 MARKS = ",."
@@ -32,7 +33,7 @@ class ChunkEncoder:
 
     The table is a few flat arrays: sorted 64-bit codes of chunks, and for each
     the unit whose ids it has, times four, plus one or two for a comma or stop
-    that follows. A chunk costs some 30 bytes, so millions stay known.
+    that follows. A full table is emptied; frequent chunks are soon back in it.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -139,6 +140,9 @@ _ENCODERS: dict[str, ChunkEncoder] = {}
 def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int = 1) -> DataFrame:
     """Every document's ids and a closing ``end_id``, cut at multiples of ``window``.
 
+    What follows the last full window is cut once more when it is longer than half
+    a window, so that no two pieces are too long to share one.
+
     Columns: ``doc_id``, ``start`` (ids of the document before the piece),
     ``length``, ``doc_tokens``, ``ids`` (little-endian unsigned 32-bit, packed),
     ``ids_crc32``. A null or empty text is the single id ``end_id``.
@@ -163,10 +167,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_i
             ends = np.cumsum(counts)
             ids = np.insert(ids, ends, end_id).astype("<u4")
             totals = counts + 1
-            pieces = -(-totals // window)
+            full, half = totals // window, window // 2
+            pieces = full + (totals % window > 0) + (totals % window > half)
             row = np.repeat(np.arange(len(totals)), pieces)
-            start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * window
-            length = np.minimum(window, totals[row] - start)
+            nth = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            edge = lambda i: np.minimum(i * window, full[row] * window + (i - full[row]) * half)
+            start = edge(nth)
+            length = np.minimum(edge(nth + 1), totals[row]) - start
             begin = (np.cumsum(totals) - totals)[row] + start
             raw = memoryview(ids.tobytes())
             packed = [raw[4 * b : 4 * (b + n)] for b, n in zip(begin.tolist(), length.tolist())]

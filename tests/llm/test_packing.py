@@ -52,6 +52,16 @@ def test_windows_are_gapless_and_nearly_full(spark):
     assert len(windows) * 2048 < 1.01 * sum(lengths) + 2048
 
 
+def test_texts_longer_than_half_a_window_fill_it(documents):
+    draw = random.Random(2)
+    for low, high in ((1100, 1300), (1030, 2040)):
+        texts = ["the " * draw.randint(low, high) for _ in range(600)]
+        pieces = word_pieces.token_pieces(documents(texts), tokenizer_path(), packing.WINDOW)
+        rows = packing.pack_pieces(pieces.drop("ids")).collect()
+        windows = len({r["sequence_id"] for r in rows})
+        assert sum(r["length"] for r in rows) > 0.95 * windows * packing.WINDOW
+
+
 def test_few_alike_and_no_pieces(spark):
     for lengths in ([], [2048], [1500] * 7, [1] * 5000):
         pieces = spark.createDataFrame([(0, i, n) for i, n in enumerate(lengths)], "doc_id long, start long, length long")
