@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.llm.code_counts import CODES_IN_A_PART, PACKED, pack, totals
-from ledger_audit.llm.staging import id_filter, may_hold, staged, texts
+from ledger_audit.llm.staging import discard, id_filter, may_hold, staged, texts
 from ledger_audit.llm.words import mixed, text_slices
 
 LENGTH = 400
@@ -148,7 +148,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Columns: ``doc_id``, ``kept`` (the bytes left), ``n_bytes`` (before),
     ``n_removed``, ``n_spans`` (removed runs).
     """
-    runs = staged(_runs(docs), "anchored-runs")
+    every = staged(_runs(docs), "anchored-runs")
+    again = every.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    runs = staged(every.join(again, "gram"), "shared-runs")  # the others repeat nothing
+    discard(every)
     kinds = runs.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "low", "high")).alias("one"))
     kinds = staged(kinds, "run-kinds")
     unlike = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
@@ -156,6 +159,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     equal = runs.join(kinds.where("n > 1").select("gram", "whole"), ["gram", "whole"]).select("doc_id", "low", "high")
     found = equal.unionByName(_single_strings(docs, open_runs))
     spans = staged(found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("spans")), "repeats")
+    for table in (runs, kinds, open_runs):
+        discard(table)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, some in text_slices(batches, SLICE_CHARS):

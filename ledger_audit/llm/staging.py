@@ -13,15 +13,28 @@ from pyspark.sql import functions as F
 from ledger_audit.session import scratch_path
 
 
+#: Folders this process wrote, by their unique names.
+_WRITTEN: dict[str, str] = {}
+
+
 def staged(df: DataFrame, purpose: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """``df`` written as Parquet under the shared working folder and read back."""
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
     df.write.partitionBy(*partition_by).parquet(path)
+    _WRITTEN[path.rsplit("/", 1)[-1]] = path
     schema = df.select([c for c in df.columns if c not in partition_by] + list(partition_by)).schema
     return spark.read.schema(schema).parquet(path)
 
 
+def discard(table: DataFrame) -> None:
+    """Deletes the files of a table from :func:`staged` that nothing will read any more."""
+    jvm, hadoop = table.sparkSession.sparkContext._jvm, table.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    for name in {file.rsplit("/", 2)[-2] for file in table.inputFiles()} & _WRITTEN.keys():
+        path = jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop(name))
+        path.getFileSystem(hadoop).delete(path, True)
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of every row, a null text read as the empty text."""
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
