@@ -108,8 +108,8 @@ def _chain(scores: np.ndarray, first: np.ndarray, moves: np.ndarray, start: np.n
     return out.reshape(-1, k)[:n]
 
 
-def posteriors(field: Field, scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each word's language probabilities given its whole text."""
+def _messages(field: Field, scores: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word what its text says up to it, what it says from it on, and what the word itself says."""
     likely = np.exp(scores - scores.max(axis=1, keepdims=True)).astype(np.float32) + np.float32(1e-12)
     moves, start = np.exp(field.moves).astype(np.float32), np.exp(field.start).astype(np.float32)
     full = counts[counts > 0]
@@ -117,11 +117,28 @@ def posteriors(field: Field, scores: np.ndarray, counts: np.ndarray) -> np.ndarr
     last[np.cumsum(full) - 1] = True
     first[np.cumsum(full) - full] = True
     forward = _chain(likely, first, moves, start)
-    backward = _chain(likely[::-1], last[::-1], moves.T.copy(), np.ones_like(start))[::-1] / likely
-    both = forward * backward
+    backward = _chain(likely[::-1], last[::-1], moves.T.copy(), np.ones_like(start))[::-1]
+    return forward, backward, likely
+
+
+def posteriors(field: Field, scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each word's language probabilities given its whole text."""
+    forward, backward, likely = _messages(field, scores, counts)
+    both = forward * backward / likely
     return both / both.sum(axis=1, keepdims=True)
 
 
+def expected_moves(field: Field, scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often one language is expected to follow another, within all texts together."""
+    forward, backward, _ = _messages(field, scores, counts)
+    full = counts[counts > 0]
+    follows = np.ones(len(scores), bool)
+    follows[np.cumsum(full) - full] = False
+    after = np.flatnonzero(follows)
+    pairs = forward[after - 1][:, :, None] * np.exp(field.moves) * backward[after][:, None, :]
+    return (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+
+
 def _lexicon(labelled: DataFrame, languages: list[str]) -> np.ndarray:
     """Log share of each word bucket's uses that fall to a language, over all labelled texts."""
     k, size = len(languages), 1 << LEXICON_BITS
@@ -177,7 +194,7 @@ def fit_field(labelled: DataFrame, seed: int = 5, epochs: int = 4) -> Field | No
         np.full(k, -np.log(k), np.float32),
     )
     spans = [s for s in _sample(labelled, languages, seed) if s[1]]
-    totals = [np.full_like(p, 1e-3) for p in (field.grams, field.lexicon_weight, field.moves)]
+    totals = [np.full_like(p, 1e-3) for p in (field.grams, field.lexicon_weight, field.moves, field.start)]
     for _ in range(epochs):
         order = draw.permutation(len(spans))
         for batch in np.array_split(order, max(1, len(order) // 200)):
@@ -198,16 +215,14 @@ def _step(field: Field, totals: list[np.ndarray], words: list[str], truth: np.nd
     spread = np.repeat(miss / np.sqrt(per_word)[:, None], per_word, axis=0)
     by_gram = np.stack([np.bincount(grams, spread[:, i], 1 << GRAM_BITS) for i in range(spread.shape[1])], axis=1)
     by_lexicon = (miss * field.lexicon[_buckets(words)]).sum(axis=0)
+    starts = np.cumsum(counts) - counts
     inner = np.ones(len(words), bool)
-    inner[np.cumsum(counts)[:-1]] = inner[0] = False
+    inner[starts] = False
     after = np.flatnonzero(inner)
-    moves = np.exp(field.moves)
-    likely = np.exp(scores - scores.max(axis=1, keepdims=True))
-    pairs = chance[after - 1][:, :, None] * moves * (likely[after] * chance[after])[:, None, :]
-    pairs /= pairs.sum(axis=(1, 2), keepdims=True) + 1e-30
     seen = np.zeros_like(field.moves)
     np.add.at(seen, (truth[after - 1], truth[after]), 1)
-    for part, total, slope in zip((field.grams, field.lexicon_weight, field.moves), totals, (by_gram, by_lexicon, seen - pairs.sum(axis=0))):
+    slopes = (by_gram, by_lexicon, seen - expected_moves(field, scores, counts), miss[starts].sum(axis=0))
+    for part, total, slope in zip((field.grams, field.lexicon_weight, field.moves, field.start), totals, slopes):
         slope = slope / len(words) * 100
         total += slope**2
         part += (0.3 * slope / np.sqrt(total)).astype(np.float32)

@@ -48,14 +48,19 @@ def test_forward_backward_equals_enumeration(field, monkeypatch):
     field = field._replace(moves=draw.normal(size=(k, k)).astype(np.float32), start=draw.normal(size=k).astype(np.float32))
     scores = draw.normal(size=(counts.sum(), k))
     got, at = language.posteriors(field, scores, counts), 0
+    moves = np.zeros((k, k))
     for n in counts[counts > 0]:
-        wanted = np.zeros((n, k))
+        wanted, moved, every = np.zeros((n, k)), np.zeros((k, k)), 0.0
         for path in itertools.product(range(k), repeat=int(n)):
             total = field.start[path[0]] + sum(scores[at + i, s] for i, s in enumerate(path))
             total += sum(field.moves[a, b] for a, b in zip(path, path[1:]))
             wanted[range(n), path] += np.exp(total)
+            np.add.at(moved, (path[:-1], path[1:]), np.exp(total))
+            every += np.exp(total)
+        moves += moved / every
         assert np.allclose(got[at : at + n], wanted / wanted.sum(axis=1, keepdims=True), atol=1e-4)
         at += n
+    assert np.allclose(language.expected_moves(field, scores, counts), moves, atol=1e-4)
 
 
 def test_no_labels_and_filter(documents, field):
