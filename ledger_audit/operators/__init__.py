@@ -16,6 +16,7 @@ from ledger_audit.operators.faults import (
     inject_outliers,
     seed_faults,
 )
+from ledger_audit.operators.patterns import lookalike_vendors, split_payments
 from ledger_audit.operators.report import (
     audit_summary,
     duplicate_groups,
@@ -41,6 +42,7 @@ from ledger_audit.operators.rules import (
     flag_frequent_vendors,
     flag_missing,
 )
+from ledger_audit.operators.sampling import audit_sample
 from ledger_audit.operators.scorecard import source_system_scorecard
 from ledger_audit.operators.stats import (
     amount_threshold,
@@ -62,6 +64,7 @@ __all__ = [
     "annotate_risk_flags",
     "approx_amount_threshold",
     "audit_changes",
+    "audit_sample",
     "audit_summary",
     "duplicate_groups",
     "duplicate_keys",
@@ -80,6 +83,7 @@ __all__ = [
     "invoice_risk_labels",
     "judge_invoices",
     "late_load_report",
+    "lookalike_vendors",
     "monthly_risk_counts",
     "once_per_invoice",
     "preview",
@@ -88,6 +92,7 @@ __all__ = [
     "seed_faults",
     "sort_report",
     "source_system_scorecard",
+    "split_payments",
     "vendor_axis",
     "vendor_date_density",
     "vendor_date_matrix",

@@ -172,3 +172,36 @@ def source_system_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     annotated = AuditContext(records, AuditSettings(missing_columns=FIELDS)).annotate()
     manifest, lines = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("ledger_files", "ledger_lines"))
     return ops.source_system_scorecard(manifest, lines, loaded.rejects, annotated)
+
+
+PURCHASE_COLUMNS = ("order_id", "supplier_id", "vendor", "amount", "date")
+
+
+def purchases(lines: DataFrame, orders: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """One transaction per order and supplier from an ERP's purchase lines, in the shape of an invoice.
+
+    ``amount`` is the exact sum of the lines' prices, null when one of them is missing;
+    vendor and date are null where the supplier or order is unknown. ``invoice_id`` is
+    the order and ``description`` the supplier's number.
+    """
+    price = F.col("l_extendedprice").cast("double")
+    sound = price.isNotNull() & ~F.isnan(price) & (F.abs(price) < float("inf"))
+    total = F.sum(F.when(sound, price).cast("decimal(38,10)"))
+    bought = lines.groupBy(F.col("l_orderkey").alias("order_id"), F.col("l_suppkey").alias("supplier_id")).agg(
+        F.when(F.bool_and(sound), F.round(total, 2).cast("double")).alias("amount")
+    )
+    dates = orders.select(F.col("o_orderkey").alias("order_id"), F.date_format("o_orderdate", "yyyy-MM-dd").alias("date"))
+    names = suppliers.select(F.col("s_suppkey").alias("supplier_id"), F.col("s_name").alias("vendor"))
+    joined = bought.join(dates, "order_id", "left").join(names, "supplier_id", "left")
+    return joined.select(
+        *PURCHASE_COLUMNS, F.col("order_id").cast("long").alias("invoice_id"), F.col("supplier_id").cast("string").alias("description")
+    )
+
+
+def erp_purchase_audit(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Audit the purchases of an ERP's ``lineitem``, ``orders`` and ``supplier`` tables; returns the sorted report."""
+    lines, orders, suppliers = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("lineitem", "orders", "supplier"))
+    bought = settled(purchases(lines, orders, suppliers))
+    settings = AuditSettings(missing_columns=PURCHASE_COLUMNS)
+    run = run_audit(bought, out_dir or scratch_path(spark, "purchase-audit"), settings=settings, tiebreak=("order_id", "supplier_id"))
+    return run.report.select(*PURCHASE_COLUMNS, "risk_type")

@@ -253,3 +253,18 @@ def vendor_date_matrix(spark: SparkSession, tables: str, out_dir: str | None = N
     axis = f"{out_dir or scratch_path(spark, 'vendor-matrix')}/vendor_axis"
     ops.vendor_axis(df).write.mode("errorifexists").parquet(axis)
     return ops.vendor_date_matrix(df, spark.read.parquet(axis))
+
+
+def audit_sample(spark: SparkSession, tables: str) -> DataFrame:
+    """The invoices to check by hand, drawn in proportion to their amounts."""
+    return ops.audit_sample(invoices_table(spark, tables))
+
+
+def split_payments(spark: SparkSession, tables: str) -> DataFrame:
+    """Purchases split into invoices under the anomaly cut that together exceed it."""
+    return ops.split_payments(invoices_table(spark, tables))
+
+
+def lookalike_vendors(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of vendor names that differ by one or two characters."""
+    return ops.lookalike_vendors(invoices_table(spark, tables))

@@ -417,6 +417,48 @@ GROUP BY d.date ORDER BY d.date
 """
 )
 
+MONEY_SAMPLE = """
+WITH once AS (
+  SELECT DISTINCT invoice_id, vendor, amount, date, CAST(CAST(amount AS DECIMAL(18, 2)) * 100 AS HUGEINT) AS cents
+  FROM invoices WHERE amount > 0 AND NOT isnan(amount) AND NOT isinf(amount)
+),
+laid AS (SELECT *, sum(cents) OVER (ORDER BY invoice_id) AS upto, sum(cents) OVER () AS total FROM once)
+SELECT invoice_id, vendor, amount, date, count(*) AS hits
+FROM laid JOIN range(1, 101) k
+  ON (2 * k.range - 1) * total > 200 * (upto - cents) AND (2 * k.range - 1) * total <= 200 * upto
+GROUP BY ALL
+""".strip()
+SPLIT_PURCHASES = _with(
+    """
+SELECT vendor, date, description, list_sort(list(invoice_id)) AS invoice_ids, round(sum(CAST(a AS DECIMAL(18, 2))), 2)::DOUBLE AS total
+FROM (SELECT DISTINCT invoice_id, vendor, date, description, a FROM inv
+      WHERE vendor IS NOT NULL AND date IS NOT NULL AND description IS NOT NULL AND a > 0 AND a <= (SELECT t FROM amt_thr))
+GROUP BY vendor, date, description HAVING sum(CAST(a AS DECIMAL(18, 2))) > (SELECT t FROM amt_thr)
+"""
+)
+# The ERP's purchases as invoices; nothing but the five purchase columns can be missing.
+PURCHASE_FINDINGS = _with(
+    """
+SELECT invoice_id AS order_id, supplier_id, vendor, amount, date, risk_type FROM (
+  SELECT *, unnest([
+    CASE WHEN is_duplicate THEN 'Duplicate' END, CASE WHEN is_anomaly THEN 'Anomaly' END,
+    CASE WHEN invoice_id IS NULL OR supplier_id IS NULL OR vendor IS NULL OR a IS NULL OR date IS NULL THEN 'Missing Data' END,
+    CASE WHEN is_high_frequency THEN 'High Frequency' END, CASE WHEN is_amount_deviation THEN 'Amount Deviation' END
+  ]) AS risk_type FROM flags) WHERE risk_type IS NOT NULL
+ORDER BY risk_type, vendor NULLS LAST, amount NULLS LAST, date NULLS LAST
+""",
+    source="purchases",
+    before="""
+purchases AS (
+  SELECT l.l_orderkey AS invoice_id, l.l_suppkey AS supplier_id, any_value(s.s_name) AS vendor,
+    CASE WHEN bool_and(l.l_extendedprice IS NOT NULL AND NOT isnan(l.l_extendedprice) AND NOT isinf(l.l_extendedprice))
+      THEN CAST(sum(CASE WHEN isfinite(l.l_extendedprice) THEN CAST(l.l_extendedprice AS DECIMAL(18, 2)) END) AS DOUBLE) END AS amount,
+    any_value(strftime(o.o_orderdate, '%Y-%m-%d')) AS date, '' AS description, TIMESTAMP '2025-01-01' AS loaded_at
+  FROM lineitem l LEFT JOIN orders o ON o.o_orderkey = l.l_orderkey LEFT JOIN supplier s ON s.s_suppkey = l.l_suppkey
+  GROUP BY l.l_orderkey, l.l_suppkey
+)""",
+)
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "read_invoices": VALIDATED_INVOICES,
@@ -459,6 +501,9 @@ BY_QUERY = {
     "vendor_monthly_spend": MONTHLY_SPEND,
     "vendor_digit_test": LEADING_DIGITS,
     "vendor_date_matrix": DAY_VENDOR_MATRIX,
+    "audit_sample": MONEY_SAMPLE,
+    "split_payments": SPLIT_PURCHASES,
+    "erp_purchase_audit": PURCHASE_FINDINGS,
 }
 
 # Streams whose final result has the same reference SQL as a batch query.

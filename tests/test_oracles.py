@@ -22,7 +22,8 @@ def tables(request):
 def duck(tables):
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    con.sql(f"CREATE VIEW invoices AS SELECT * FROM read_parquet('{tables}/invoices.parquet')")
+    for table in ("invoices", "lineitem", "orders", "supplier"):
+        con.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{tables}/{table}.parquet')")
     return con
 
 
