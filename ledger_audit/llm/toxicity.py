@@ -1,15 +1,17 @@
 """Toxicity of documents by class-conditional Kneser-Ney word models.
 
-Two models, one of toxic and one of ordinary texts, give every word a
-probability: that of its stem (its first letters), times that of the word given
-the stem. Both steps discount what a class has seen and pass the rest on to
-counts that the classes share, so a rare expression is judged by its stem and an
+Two models, one of toxic and one of ordinary texts, give every word a probability
+after the two words before it. Each step discounts what a class has seen and passes
+the rest on to the next: from the two words before to one, to none, to the word's
+stem (its first letters), and there to counts that the classes share. So a phrase
+of ordinary words can be toxic, a rare expression is judged by its stem, and an
 unknown one hardly at all. A text's score compares the two log-likelihoods,
 normalised for its length, and is calibrated to a probability.
 
 The models are fitted on a bounded sample of labelled documents: about
-``SAMPLE_DOCUMENTS`` of each class, two thirds for counts and one third for the
-calibration.
+``SAMPLE_DOCUMENTS`` of each class. Models of two thirds of them are calibrated on
+the last third, then all are counted. Tasks count and score; the driver sees counts only, and of phrases only
+those that the sample holds twice.
 
 Edge cases: null and empty texts score as the base rate of texts without
 evidence; without labels of both classes every score is 0.
@@ -26,49 +28,93 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.llm.staging import staged
-from ledger_audit.llm.words import split_words, text_slices, word_codes
+from ledger_audit.llm.words import BASE, mixed, split_words, text_slices, word_codes
 
 SAMPLE_DOCUMENTS = 6000
 STEM_LETTERS = 5
 DISCOUNT = 0.75
+EVIDENCE = 6
 SLICE_CHARS = 2_000_000
 EDGES = ".,;:!?\"'()"
 
 
+GRAMS = "size int, code long, history long, lower long, ordinary long, toxic long"
+
+
 class Contrast(NamedTuple):
-    """Log-likelihood ratios of known words and stems, sorted by code, and the calibration."""
+    """Log-likelihood ratios of known stems, words and phrases, sorted by code, and the calibration."""
 
-    words: np.ndarray
-    word_ratios: np.ndarray
-    stems: np.ndarray
-    stem_ratios: np.ndarray
+    codes: np.ndarray
+    ratios: np.ndarray
     weights: np.ndarray
 
 
-def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of bare words and of their stems."""
-    bare = [w.strip(EDGES) or w for w in words]
-    return word_codes(bare), word_codes([w[:STEM_LETTERS] for w in bare])
+class Phrases(NamedTuple):
+    """Codes for every word of some texts: of its stem, itself, and itself after one and two words (0: not there)."""
 
-
-def _count(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct word codes, their stems, and their uses in ordinary and toxic texts."""
-    tokens = split_words([t.lower() for t in texts])
-    words, stems = _codes(tokens.words)
-    uses = np.stack(
-        [np.bincount(tokens.at[np.repeat(toxic == c, tokens.counts)], minlength=len(words)) for c in (0, 1)], axis=1
-    )
-    codes, first, place = np.unique(words, return_index=True, return_inverse=True)
-    merged = np.stack([np.bincount(place, uses[:, c], len(codes)) for c in (0, 1)], axis=1)
-    return codes, stems[first], merged
+    codes: np.ndarray
+    counts: np.ndarray
 
 
-def _ratios(uses: np.ndarray, kinds: np.ndarray, total: np.ndarray, types: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    """log P(toxic) - log P(ordinary), each discounted and completed by ``shared``."""
-    passed = np.where(total > 0, DISCOUNT * types / np.maximum(total, 1), 1.0)
-    seen = np.where(total > 0, np.maximum(uses - DISCOUNT, 0) / np.maximum(total, 1), 0.0)
-    chance = np.log(seen + passed * shared[:, None] + 1e-12)
-    return chance[:, 1] - chance[:, 0]
+def _phrases(texts: list[str]) -> Phrases:
+    tokens = split_words([t.lower() for t in texts])
+    bare = [w.strip(EDGES) or w for w in tokens.words]
+    stems, words = (word_codes(w)[tokens.at] for w in ([w[:STEM_LETTERS] for w in bare], bare))
+    place = np.arange(len(words)) - np.repeat(np.cumsum(tokens.counts) - tokens.counts, tokens.counts)
+    codes = [mixed(stems + BASE), words]
+    for back in (1, 2):
+        longer = mixed(codes[-1] * BASE + np.roll(words, back))
+        codes.append(np.where(place >= back, longer, np.uint64(0)))
+    return Phrases(np.stack(codes).view(np.int64), tokens.counts)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Uses of every word and phrase by class, with what precedes it and what it passes on to."""
+    for rows, some in text_slices(batches, SLICE_CHARS):
+        found = _phrases(some)
+        toxic = np.repeat(rows.column("toxic").to_numpy() == 1, found.counts)
+        stems, words, pairs, _ = found.codes
+        # Before a word comes its stem, before a pair's word the other one, before a triple's the pair of the others.
+        histories = (stems, np.roll(words, 1), np.roll(pairs, 1))
+        for size, (lower, codes, history) in enumerate(zip(found.codes, found.codes[1:], histories), 1):
+            there = np.flatnonzero(codes)
+            distinct, first, place = np.unique(codes[there], return_index=True, return_inverse=True)
+            uses = [np.bincount(place, toxic[there] == c, len(distinct)).astype(np.int64) for c in (False, True)]
+            columns = [np.full(len(distinct), size, np.int32), distinct, history[there][first], lower[there][first], *uses]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in GRAMS.split(", ")])
+
+
+def _chances(uses: np.ndarray, total: np.ndarray, kinds: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Discounted shares of both classes, completed by ``lower``; all of it where a class has not seen the history."""
+    seen = np.maximum(total, 1)
+    return np.where(total > 0, (np.maximum(uses - DISCOUNT, 0) + DISCOUNT * kinds * lower) / seen, lower)
+
+
+def _likelihoods(grams: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of stems, words and phrases, in order, and each one's log-likelihood ratio."""
+    both = ("ordinary", "toxic")
+    sums = [F.sum(c).alias(f"{c}_total") for c in both] + [F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in both]
+    histories = staged(grams.groupBy("size", "history").agg(*sums, F.count("*").alias("spread")), "toxicity-histories")
+    kept = grams.where("size = 1 or ordinary + toxic > 1").join(histories, ["size", "history"]).toPandas()
+    stems = histories.where("size = 1").toPandas()
+    columns = lambda table, kind: np.stack([table[f"{c}{kind}"].to_numpy(np.float64) for c in both], axis=1)
+
+    uses, shared = columns(stems, "_total"), (stems["spread"] / stems["spread"].sum()).to_numpy()[:, None]
+    known, chances = stems["history"].to_numpy(), _chances(uses, uses.sum(axis=0), (uses > 0).sum(axis=0), shared)
+    for size in (1, 2, 3):
+        order = np.argsort(known)
+        known, chances = known[order], chances[order]
+        own = kept[kept["size"] == size]
+        lower = chances[np.searchsorted(known, own["lower"].to_numpy())]
+        uses, total, kinds = (columns(own, kind) for kind in ("", "_total", "_kinds"))
+        if size == 1:  # a word's share of its stem, times the stem's chance
+            found = lower * _chances(uses, total, kinds, uses.sum(axis=1, keepdims=True) / total.sum(axis=1, keepdims=True))
+        else:
+            found = _chances(uses, total, kinds, lower)
+        known, chances = np.concatenate([known, own["code"].to_numpy()]), np.concatenate([chances, found])
+    codes, first = np.unique(known, return_index=True)
+    logs = np.log(chances[first] + 1e-15)
+    return codes, logs[:, 1] - logs[:, 0]
 
 
 def fit_contrast(docs: DataFrame, labels: DataFrame, seed: int = 3) -> Contrast | None:
@@ -79,27 +125,32 @@ def fit_contrast(docs: DataFrame, labels: DataFrame, seed: int = 3) -> Contrast
         return None
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
     rate = F.when(F.col("toxic") == 1, SAMPLE_DOCUMENTS / sizes[1]).otherwise(SAMPLE_DOCUMENTS / sizes[0])
-    picked = staged(labels.where(draw < rate), "toxicity-sample")
-    sample = docs.select("doc_id", "text").join(picked, "doc_id").toPandas().sort_values("doc_id", ignore_index=True)
-    if sample["toxic"].nunique() < 2:
+    check = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(3)) == 2
+    picked = staged(labels.where(draw < rate).select("doc_id", F.col("toxic").cast("int").alias("toxic"), check.alias("check")), "toxicity-labels")
+    sample = staged(docs.select("doc_id", "text").join(picked, "doc_id"), "toxicity-sample")
+
+    def likelihoods(part: DataFrame) -> tuple[np.ndarray, np.ndarray] | None:
+        counted = part.select("text", "toxic").mapInArrow(_count, GRAMS).groupBy("size", "code", "history", "lower")
+        grams = staged(counted.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "toxicity-grams")
+        return None if grams.isEmpty() else _likelihoods(grams)
+
+    fitted = likelihoods(sample.where("not check"))
+    if fitted is None:
         return None
-    texts, toxic = [t or "" for t in sample.pop("text")], sample["toxic"].to_numpy()
-    checks = np.arange(len(texts)) % 3 == 2
-
-    words, stems, uses = _count([t for t, c in zip(texts, checks) if not c], toxic[~checks])
-    known, place = np.unique(stems, return_inverse=True)
-    by_stem = np.stack([np.bincount(place, uses[:, c], len(known)) for c in (0, 1)], axis=1)
-    kinds = np.stack([np.bincount(place, uses[:, c] > 0, len(known)) for c in (0, 1)], axis=1)
-    spread = np.bincount(place, minlength=len(known))
-    stem_ratios = _ratios(by_stem, kinds, by_stem.sum(axis=0), (by_stem > 0).sum(axis=0), spread / max(1, spread.sum()))
-    pooled = uses.sum(axis=1) / np.maximum(by_stem.sum(axis=1)[place], 1)
-    word_ratios = stem_ratios[place] + _ratios(uses, kinds, by_stem[place], kinds[place], pooled)
-    model = Contrast(words, word_ratios, known, stem_ratios, np.zeros(4))
-
-    evidence = _evidence(model, [t for t, c in zip(texts, checks) if c])
-    truth = toxic[checks]
+    model = Contrast(*fitted, np.zeros(EVIDENCE))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, some in text_slices(batches, SLICE_CHARS):
+            evidence = pa.array(list(_evidence(shared.value, some)), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([rows.column("toxic"), evidence], ["toxic", "evidence"])
+
+    checks = sample.where("check").select("text", "toxic").orderBy("doc_id").mapInArrow(weigh, "toxic int, evidence array<double>").toPandas()
+    if checks["toxic"].nunique() < 2:
+        return None
+    truth = checks["toxic"].to_numpy()
     weight = np.where(truth == 1, max(1, sizes[1] / SAMPLE_DOCUMENTS), max(1, sizes[0] / SAMPLE_DOCUMENTS))
-    return model._replace(weights=_calibrate(evidence, truth, weight / weight.sum()))
+    return Contrast(*likelihoods(sample), _calibrate(np.stack(checks["evidence"]), truth, weight / weight.sum()))
 
 
 def _calibrate(evidence: np.ndarray, truth: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -114,24 +165,29 @@ def _calibrate(evidence: np.ndarray, truth: np.ndarray, weight: np.ndarray) -> n
 
 
 def _evidence(model: Contrast, texts: list[str]) -> np.ndarray:
-    """Per text: one, and the log-likelihood ratio over its length, over its root, and of strong words only."""
-    tokens = split_words([t.lower() for t in texts])
-    found = np.ones((len(texts), 4))
-    found[:, 1:] = 0
-    if len(tokens.at):
-        words, stems = _codes(tokens.words)
-        ratios = np.zeros(len(words))
-        for codes, known, values in ((stems, model.stems, model.stem_ratios), (words, model.words, model.word_ratios)):
-            at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-            ratios = np.where(known[at] == codes, values[at], ratios)
-        sums = np.zeros((len(tokens.at) + 1, 2))
-        np.cumsum(np.stack([ratios, np.maximum(ratios - 2, 0)], axis=1)[tokens.at], axis=0, out=sums[1:])
-        ends = np.cumsum(tokens.counts)
-        total = sums[ends] - sums[ends - tokens.counts]
-        length = np.maximum(tokens.counts, 1)
+    """Per text: one, the words' log-likelihood ratio over the text's length, and four sums over its root.
+
+    These are the ratios of all words, of strong words only, and what the words before
+    them add to both.
+    """
+    phrases = _phrases(texts)
+    found = np.zeros((len(texts), EVIDENCE))
+    found[:, 0] = 1
+    if phrases.codes.size:
+        ratios, open_words = np.zeros((3, phrases.codes.shape[1])), np.arange(phrases.codes.shape[1])
+        for size, codes in enumerate(phrases.codes):  # a phrase is known only if what it passes on to is
+            at = np.minimum(np.searchsorted(model.codes, codes[open_words]), len(model.codes) - 1)
+            known = model.codes[at] == codes[open_words]
+            open_words = open_words[known]
+            ratios[min(size, 2) :, open_words] = model.ratios[at[known]]
+        _, words, whole = ratios
+        sums = np.zeros((len(words) + 1, 4))
+        np.cumsum(np.stack([words, np.maximum(words - 2, 0), whole - words, np.maximum(whole - words - 2, 0)], axis=1), axis=0, out=sums[1:])
+        ends = np.cumsum(phrases.counts)
+        total = sums[ends] - sums[ends - phrases.counts]
+        length = np.maximum(phrases.counts, 1)
         found[:, 1] = total[:, 0] / length
-        found[:, 2] = total[:, 0] / np.sqrt(length)
-        found[:, 3] = total[:, 1] / np.sqrt(length)
+        found[:, 2:] = total / np.sqrt(length)[:, None]
     return found
 
 
