@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -19,6 +20,14 @@ OTHER_SPACES = ["\x1c", "\x1d", "\x1e", "\x1f", "\x85", "\xa0", *map(chr, (0x168
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
+def give_back_memory() -> None:
+    """Returns freed memory to the system; a worker process that waits for its next task would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Runs of rows whose ``text`` holds about ``chars`` characters, or one longer text; null reads as empty."""
     for batch in batches:
@@ -30,6 +39,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[tuple
             stop = max(start + 1, int(np.searchsorted(ends, before + chars, side="right")))
             yield batch.slice(start, stop - start), [t or "" for t in column.slice(start, stop - start).to_pylist()]
             start = stop
+        del batch, column
+    give_back_memory()
 
 
 class Tokens(NamedTuple):
