@@ -156,22 +156,20 @@ def grouped_exact_quantile(
 def approx_quantile(df: DataFrame, column: Column | str, q: float, error: float) -> float | None:
     """A value between the exact quantiles at ``q - error`` and ``q + error``.
 
-    One pass with ``percentile_approx``, whose bounded sketch is merged in one
-    task regardless of ``n``. Its rank error is at most ``n / accuracy``; the
-    accuracy keeps that to a tenth of ``error``. The sketch returns a value of
-    the data, and on few values no data value may lie inside the allowed
-    range, so tables under ``100 / error`` values take the exact quantile.
+    The two values that the exact quantile lies between are taken from the bounded
+    sketch of ``percentile_approx``, whose ranks are off by a tenth of ``error`` at
+    most, and not at all on few values, where a neighbour would be too far away.
     """
     if error <= 0:
         raise ValueError("error must be positive")
     x = F.col(column) if isinstance(column, str) else column
     accuracy = int(min(2**31 - 1, math.ceil(10.0 / error)))
     values = df.select(x.cast("double").alias("x")).where(F.col("x").isNotNull())
-    row = values.agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("x", float(q), accuracy).alias("t")
-    ).first()
-    if row.n == 0:
+    n = values.count()
+    if n == 0:
         return None
-    if row.n < 100.0 / error:
-        return exact_quantile(values, "x", q)
-    return float(row.t)
+    h = q * (n - 1)
+    # The sketch answers a fraction f with the value of rank ceil(f * n), counted from 1.
+    ranks = [math.floor(h) + 1, min(math.floor(h) + 2, n)]
+    found = values.agg(F.percentile_approx("x", [(r - 0.5) / n for r in ranks], accuracy)).first()[0]
+    return interpolate(found[0], found[1], h)

@@ -66,3 +66,11 @@ def test_approx_quantile_is_within_its_rank_error(spark):
 def test_approx_quantile_on_few_values_is_exact(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     assert approx_quantile(df, "x", 0.9, 0.001) == brute(values, 0.9)
+
+
+@pytest.mark.parametrize("n", [1, 2, 11, 400, 3_000, 9_999, 40_000])
+def test_approx_quantile_has_one_method_at_every_size(spark, n):
+    rng = random.Random(n)
+    vals = [rng.choice([rng.random(), 5.0]) for _ in range(n)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(5)
+    assert brute(vals, 0.899) <= approx_quantile(df, "x", 0.9, 0.001) <= brute(vals, 0.901)
