@@ -1,9 +1,9 @@
-"""Near copies by word-shingle similarity, found with a MinHash LSH forest.
+"""Near copies by word-shingle similarity, found with MinHash signatures.
 
-Every distinct shingle set gets a signature of minimum hashes, dealt to the
-trees of a forest; a tree is a sorted prefix trie of its part of the signatures.
-Matching starts at full depth, and the prefix is shortened until two sets at the
-similarity wanted are expected to meet in some tree with the recall wanted. Sets
+Every distinct shingle set gets a signature of minimum hashes, dealt to several
+trees, and sets meet where they share a tree's first hashes. How many of them is
+settled once for all sets: as many as leave two sets at the similarity wanted the
+chance wanted to meet in some tree. Prefixes are not shortened match by match. Sets
 that meet, directly or over others, form a candidate group; inside a group every
 pair is compared exactly on the shingles themselves. Groups are cut into blocks,
 and blocks are compared pair by pair in tasks of their own, so a huge group is
