@@ -5,8 +5,8 @@ removed, exactly as if all suffixes had been sorted and neighbours compared. Onl
 a sample of suffixes takes part, though: each string of that length is tied to an
 anchor, the position inside it whose next bytes have the least hash, and equal
 strings have equal anchors. A run of strings with one anchor is first compared as
-a whole; only where runs share an anchor's bytes without being equal, at the ends
-of repeated passages, are single strings counted.
+a whole; only where runs share an anchor's bytes and a good many next to them without
+being equal, at the ends of repeated passages, are single strings counted.
 
 Edge cases: a null text is empty; shorter texts lose nothing; matches never cross
 documents but may overlap each other; repeated ``doc_id`` values are not expected.
@@ -30,6 +30,8 @@ from ledger_audit.llm.words import mixed, text_slices
 
 LENGTH = 400
 GRAM = 32
+#: A string holds at least this many bytes on one side of its anchor.
+SIDE = (LENGTH - GRAM) // 2
 SLICE_CHARS = 1_500_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -64,12 +66,16 @@ def _least_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(ahead[: len(values) - width + 1], behind[width - 1 : len(values)])
 
 
-def anchored_runs(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-    """Runs of strings with one anchor: document, first and last start, the anchor's code, a digest of all bytes."""
+def anchored_runs(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """Runs of strings with one anchor: document, first and last start, the anchor's code, a digest of all bytes.
+
+    Before the digest come the codes of the ``SIDE`` bytes before and behind the anchor, 0
+    where no string of the run holds them all. Every string holds one of the two.
+    """
     data = b"".join(documents)
     sizes = np.fromiter(map(len, documents), np.int64, len(documents))
     if len(data) < LENGTH:
-        return (*(np.zeros(0, np.int64) for _ in range(4)), [])
+        return (*(np.zeros(0, np.int64) for _ in range(6)), [])
     strings = Strings(data)
     grams = strings.codes(np.arange(len(data) - GRAM + 1), GRAM)
     place = np.arange(len(grams), dtype=np.uint64)
@@ -81,19 +87,25 @@ def anchored_runs(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nd
     first = np.flatnonzero(np.r_[True, (np.diff(own) != 0) | (np.diff(owner) != 0)]) if len(own) else np.zeros(0, np.int64)
     last = np.r_[first[1:], len(own)][: len(first)] - 1
     low, high = starts[first], starts[last]
+    at = own[first]
+    behind = at + GRAM
+    sides = [
+        np.where(held, strings.codes(np.where(held, start, 0), SIDE).view(np.int64), 0)
+        for start, held in ((at - SIDE, low <= at - SIDE), (behind, behind + SIDE <= high + LENGTH))
+    ]
     view = memoryview(data)
     digests = [hashlib.blake2b(view[a : b + LENGTH], digest_size=16).digest() for a, b in zip(low.tolist(), high.tolist())]
-    return owner[first], low - begin[first], high - begin[first], grams[own[first]].view(np.int64), digests
+    return owner[first], low - begin[first], high - begin[first], grams[at].view(np.int64), *sides, digests
 
 
 def _runs(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, some in text_slices(batches, SLICE_CHARS):
-            owner, low, high, grams, digests = anchored_runs([t.encode("utf-8", "surrogatepass") for t in some])
-            columns = [rows.column("doc_id").take(pa.array(owner)), *map(pa.array, (low, high, grams)), pa.array(digests, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "low", "high", "gram", "whole"])
+            owner, *numbers, digests = anchored_runs([t.encode("utf-8", "surrogatepass") for t in some])
+            columns = [rows.column("doc_id").take(pa.array(owner)), *map(pa.array, numbers), pa.array(digests, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "low", "high", "gram", "before", "behind", "whole"])
 
-    return texts(docs).mapInArrow(find, "doc_id long, low long, high long, gram long, whole binary")
+    return texts(docs).mapInArrow(find, "doc_id long, low long, high long, gram long, before long, behind long, whole binary")
 
 
 def _single_strings(docs: DataFrame, open_runs: DataFrame) -> DataFrame:
@@ -111,19 +123,17 @@ def _single_strings(docs: DataFrame, open_runs: DataFrame) -> DataFrame:
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for rows, some in text_slices(batches, SLICE_CHARS):
-            codes, starts, owners = [], [], []
+            codes, spans = [], []
             for doc_id, text, runs in zip(rows.column("doc_id").to_pylist(), some, rows.column("runs").to_pylist()):
                 own = np.concatenate([np.arange(r["low"], r["high"] + 1) for r in runs])
                 codes.append(Strings(text.encode("utf-8", "surrogatepass")).codes(own, LENGTH))
-                starts.append(own)
-                owners.append(np.full(len(own), doc_id))
+                spans += [(doc_id, r["low"], r["high"]) for r in runs]
             distinct, place, uses = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
-            head = {"block": block, "part": -1, "doc_ids": np.concatenate(owners).tobytes()}
-            head |= {"starts": np.concatenate(starts).tobytes(), "places": place.astype(np.int32).tobytes()}
+            head = {"block": block, "part": -1, "runs": np.array(spans, np.int64).tobytes(), "places": place.astype(np.int32).tobytes()}
             yield pa.RecordBatch.from_pylist([head, *pack(block, distinct, uses, parts)], schema=arrow)
             block += 1
 
-    schema = f"{PACKED}, doc_ids binary, starts binary, places binary"
+    schema = f"{PACKED}, runs binary, places binary"
     arrow = pa.schema([(n, pa.int64() if n in ("block", "part") else pa.binary()) for n in [c.split()[0] for c in schema.split(", ")]])
     wanted = texts(docs.where("doc_id is not null")).mapInArrow(thin, "doc_id long, text string").join(per_document, "doc_id")
     blocks = staged(wanted.mapInArrow(prepare, schema), "string-blocks")
@@ -132,12 +142,15 @@ def _single_strings(docs: DataFrame, open_runs: DataFrame) -> DataFrame:
         row = head.iloc[0]
         total = np.frombuffer(b"".join(parts.sort_values("part")["totals"]), np.int64)
         again = total[np.frombuffer(row["places"], np.int32)] > 1
-        owner, start = np.frombuffer(row["doc_ids"], np.int64)[again], np.frombuffer(row["starts"], np.int64)[again]
+        doc_ids, low, high = np.frombuffer(row["runs"], np.int64).reshape(-1, 3).T
+        sizes = high - low + 1
+        start = (np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes))[again]
+        owner = np.repeat(doc_ids, sizes)[again]
         breaks = np.flatnonzero((np.diff(owner) != 0) | (np.diff(start) != 1)) + 1
         first, last = np.r_[0, breaks][: len(owner)], np.r_[breaks, len(owner)][: len(owner)] - 1
         return pd.DataFrame({"doc_id": owner[first], "low": start[first], "high": start[last]})
 
-    heads = blocks.where("part < 0").select("block", "doc_ids", "starts", "places")
+    heads = blocks.where("part < 0").select("block", "runs", "places")
     counted = totals(blocks.where("part >= 0").select("block", "part", "codes", "uses"))
     return heads.groupBy("block").cogroup(counted.groupBy("block")).applyInPandas(spans, "doc_id long, low long, high long")
 
@@ -152,10 +165,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     again = every.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     runs = staged(every.join(again, "gram"), "shared-runs")  # the others repeat nothing
     discard(every)
-    kinds = runs.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "low", "high")).alias("one"))
+    kinds = runs.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "low", "high", "before", "behind")).alias("one"))
     kinds = staged(kinds, "run-kinds")
-    unlike = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
-    open_runs = staged(kinds.join(unlike, "gram").select("one.*"), "unlike-runs")
+    sides = F.array(*[F.struct(F.lit(c).alias("side"), F.col(f"one.{c}").alias("code")) for c in ("before", "behind")])
+    beside = kinds.select("gram", "one.doc_id", "one.low", "one.high", F.explode(sides).alias("beside")).where("beside.code <> 0")
+    unlike = beside.groupBy("gram", "beside").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram", "beside")
+    open_runs = staged(beside.join(unlike, ["gram", "beside"]).select("doc_id", "low", "high").distinct(), "unlike-runs")
     equal = runs.join(kinds.where("n > 1").select("gram", "whole"), ["gram", "whole"]).select("doc_id", "low", "high")
     found = equal.unionByName(_single_strings(docs, open_runs))
     spans = staged(found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("spans")), "repeats")
