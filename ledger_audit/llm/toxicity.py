@@ -10,8 +10,8 @@ normalised for its length, and is calibrated to a probability.
 
 The models are fitted on a bounded sample of labelled documents: about
 ``SAMPLE_DOCUMENTS`` of each class. Models of two thirds of them are calibrated on
-the last third, then all are counted. Tasks count and score; the driver sees counts only, and of phrases only
-those that the sample holds twice.
+the last third, then all are counted. Tasks count, compare and score; the driver
+fetches one number for each word or phrase.
 
 Edge cases: null and empty texts score as the base rate of texts without
 evidence; without labels of both classes every score is 0.
@@ -24,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.llm.staging import staged
@@ -84,37 +84,53 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in GRAMS.split(", ")])
 
 
-def _chances(uses: np.ndarray, total: np.ndarray, kinds: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Discounted shares of both classes, completed by ``lower``; all of it where a class has not seen the history."""
-    seen = np.maximum(total, 1)
-    return np.where(total > 0, (np.maximum(uses - DISCOUNT, 0) + DISCOUNT * kinds * lower) / seen, lower)
+CLASSES = ("ordinary", "toxic")
 
 
-def _likelihoods(grams: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of stems, words and phrases, in order, and each one's log-likelihood ratio."""
-    both = ("ordinary", "toxic")
-    sums = [F.sum(c).alias(f"{c}_total") for c in both] + [F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in both]
+def _ratios(grams: DataFrame) -> DataFrame:
+    """``code`` and ``ratio``, log P(toxic) - log P(ordinary), of every stem, word and phrase worth keeping.
+
+    Each class discounts what it has seen after a history and completes it by its
+    chance one level below; a class that has not seen the history takes all from there.
+    A word that only one ordinary text uses is left to its stem, a phrase used once to
+    its last words.
+    """
+
+    def chances(level: DataFrame, lower: dict[str, Column], factor: dict[str, Column] | None = None) -> DataFrame:
+        found = []
+        for c in CLASSES:
+            seen = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"{c}_kinds") * lower[c]
+            chance = F.when(F.col(f"{c}_total") > 0, seen / F.col(f"{c}_total")).otherwise(lower[c])
+            found.append((factor[c] * chance if factor else chance).alias(f"p_{c}"))
+        return level.select("code", *found)
+
+    sums = [F.sum(c).alias(f"{c}_total") for c in CLASSES] + [F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in CLASSES]
     histories = staged(grams.groupBy("size", "history").agg(*sums, F.count("*").alias("spread")), "toxicity-histories")
-    kept = grams.where("size = 1 or ordinary + toxic > 1").join(histories, ["size", "history"]).toPandas()
-    stems = histories.where("size = 1").toPandas()
-    columns = lambda table, kind: np.stack([table[f"{c}{kind}"].to_numpy(np.float64) for c in both], axis=1)
+    kept = staged(grams.where("ordinary + toxic > 1 or size = 1 and toxic > 0").join(histories, ["size", "history"]), "toxicity-phrases")
 
-    uses, shared = columns(stems, "_total"), (stems["spread"] / stems["spread"].sum()).to_numpy()[:, None]
-    known, chances = stems["history"].to_numpy(), _chances(uses, uses.sum(axis=0), (uses > 0).sum(axis=0), shared)
+    stems = histories.where("size = 1").select(F.col("history").alias("code"), *[F.col(f"{c}_total").alias(c) for c in CLASSES], "spread")
+    whole = stems.agg(*sums, F.sum("spread").alias("all")).first()
+    totals = {k: F.lit(whole[k]) for k in whole.asDict()}
+    shared = F.col("spread") / totals["all"]
+    levels = [chances(stems.withColumns({k: v for k, v in totals.items() if k != "all"}), dict.fromkeys(CLASSES, shared))]
     for size in (1, 2, 3):
-        order = np.argsort(known)
-        known, chances = known[order], chances[order]
-        own = kept[kept["size"] == size]
-        lower = chances[np.searchsorted(known, own["lower"].to_numpy())]
-        uses, total, kinds = (columns(own, kind) for kind in ("", "_total", "_kinds"))
+        below = levels[-1].withColumnRenamed("code", "lower")
+        level = kept.where(F.col("size") == size).join(below, "lower")
+        passed = {c: F.col(f"p_{c}") for c in CLASSES}
         if size == 1:  # a word's share of its stem, times the stem's chance
-            found = lower * _chances(uses, total, kinds, uses.sum(axis=1, keepdims=True) / total.sum(axis=1, keepdims=True))
+            pooled = (F.col("ordinary") + F.col("toxic")) / (F.col("ordinary_total") + F.col("toxic_total"))
+            levels.append(chances(level, dict.fromkeys(CLASSES, pooled), passed))
         else:
-            found = _chances(uses, total, kinds, lower)
-        known, chances = np.concatenate([known, own["code"].to_numpy()]), np.concatenate([chances, found])
-    codes, first = np.unique(known, return_index=True)
-    logs = np.log(chances[first] + 1e-15)
-    return codes, logs[:, 1] - logs[:, 0]
+            levels.append(chances(level, passed))
+    every = levels[0].unionByName(levels[1]).unionByName(levels[2]).unionByName(levels[3])
+    return every.select("code", (F.log(F.col("p_toxic") + 1e-15) - F.log(F.col("p_ordinary") + 1e-15)).cast("float").alias("ratio"))
+
+
+def _fetch(ratios: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    table = ratios.toArrow().combine_chunks()
+    codes, values = (table.column(c).to_numpy() for c in ("code", "ratio"))
+    codes, first = np.unique(codes, return_index=True)
+    return codes, values[first]
 
 
 def fit_contrast(docs: DataFrame, labels: DataFrame, seed: int = 3) -> Contrast | None:
@@ -132,7 +148,7 @@ def fit_contrast(docs: DataFrame, labels: DataFrame, seed: int = 3) -> Contrast
     def likelihoods(part: DataFrame) -> tuple[np.ndarray, np.ndarray] | None:
         counted = part.select("text", "toxic").mapInArrow(_count, GRAMS).groupBy("size", "code", "history", "lower")
         grams = staged(counted.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "toxicity-grams")
-        return None if grams.isEmpty() else _likelihoods(grams)
+        return None if grams.isEmpty() else _fetch(_ratios(grams))
 
     fitted = likelihoods(sample.where("not check"))
     if fitted is None:
