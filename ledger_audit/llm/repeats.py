@@ -108,16 +108,30 @@ def _runs(docs: DataFrame) -> DataFrame:
     return texts(docs).mapInArrow(find, "doc_id long, low long, high long, gram long, before long, behind long, whole binary")
 
 
-def _single_strings(docs: DataFrame, open_runs: DataFrame) -> DataFrame:
-    """``doc_id``, ``low``, ``high``: starts of strings of the given runs that occur in two of them or more."""
-    per_document = open_runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("runs"))
-    per_document = staged(per_document, "open-runs")
-    bits = docs.sparkSession.sparkContext.broadcast(id_filter(per_document.select("doc_id")))
+def _texts_of(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may be among the listed ones, few others with them, and all the rest.
+
+    Only the first need to be shuffled to join the list.
+    """
+    bits = docs.sparkSession.sparkContext.broadcast(id_filter(listed.select("doc_id")))
+
+    def part(wanted: bool) -> DataFrame:
+        def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(may_hold(bits.value, batch.column("doc_id").fill_null(0).to_numpy()) == wanted))
+
+        return texts(docs).mapInArrow(thin, "doc_id long, text string")
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(may_hold(bits.value, batch.column("doc_id").to_numpy())))
+    return part(True), part(False)
 
+
+def _single_strings(docs: DataFrame, open_runs: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """``doc_id``, ``low``, ``high``: starts of strings of the given runs that occur in two of them or more.
+
+    Also returns the staged tables that these rows are read from.
+    """
+    per_document = open_runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("runs"))
+    per_document = staged(per_document, "open-runs")
     parts = 1 + (open_runs.agg(F.sum(F.col("high") - F.col("low") + 1)).first()[0] or 0) // CODES_IN_A_PART
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +149,7 @@ def _single_strings(docs: DataFrame, open_runs: DataFrame) -> DataFrame:
 
     schema = f"{PACKED}, runs binary, places binary"
     arrow = pa.schema([(n, pa.int64() if n in ("block", "part") else pa.binary()) for n in [c.split()[0] for c in schema.split(", ")]])
-    wanted = texts(docs.where("doc_id is not null")).mapInArrow(thin, "doc_id long, text string").join(per_document, "doc_id")
+    wanted = _texts_of(docs, per_document)[0].join(per_document, "doc_id")
     blocks = staged(wanted.mapInArrow(prepare, schema), "string-blocks")
 
     def spans(head: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
@@ -152,7 +166,8 @@ def _single_strings(docs: DataFrame, open_runs: DataFrame) -> DataFrame:
 
     heads = blocks.where("part < 0").select("block", "runs", "places")
     counted = totals(blocks.where("part >= 0").select("block", "part", "codes", "uses"))
-    return heads.groupBy("block").cogroup(counted.groupBy("block")).applyInPandas(spans, "doc_id long, low long, high long")
+    found = heads.groupBy("block").cogroup(counted.groupBy("block")).applyInPandas(spans, "doc_id long, low long, high long")
+    return found, [per_document, blocks]
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -172,9 +187,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     unlike = beside.groupBy("gram", "beside").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram", "beside")
     open_runs = staged(beside.join(unlike, ["gram", "beside"]).select("doc_id", "low", "high").distinct(), "unlike-runs")
     equal = runs.join(kinds.where("n > 1").select("gram", "whole"), ["gram", "whole"]).select("doc_id", "low", "high")
-    found = equal.unionByName(_single_strings(docs, open_runs))
+    single, used = _single_strings(docs, open_runs)
+    found = equal.unionByName(single)
     spans = staged(found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("spans")), "repeats")
-    for table in (runs, kinds, open_runs):
+    for table in (runs, kinds, open_runs, *used):
         discard(table)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,4 +211,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     schema = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
-    return texts(docs).join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(cut, schema)
+    listed, others = _texts_of(docs, spans)
+    whole = others.withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return listed.join(spans, "doc_id", "left").select(*whole.columns).unionByName(whole).mapInArrow(cut, schema)
