@@ -1,9 +1,9 @@
 """Toxicity of documents by class-conditional Kneser-Ney word models.
 
 Two models, one of toxic and one of ordinary texts, give every word a probability
-after the two words before it. Each step discounts what a class has seen and passes
-the rest on to the next: from the two words before to one, to none, to the word's
-stem (its first letters), and there to counts that the classes share. So a phrase
+after the word before it. Each step discounts what a class has seen and passes
+the rest on to the next: from the word before to none, to the word's stem (its
+first letters), and there to counts that the classes share. So a phrase
 of ordinary words can be toxic, a rare expression is judged by its stem, and an
 unknown one hardly at all. A text's score compares the two log-likelihoods,
 normalised for its length, and is calibrated to a probability.
@@ -33,12 +33,13 @@ from ledger_audit.llm.words import BASE, mixed, split_words, text_slices, word_c
 SAMPLE_DOCUMENTS = 6000
 STEM_LETTERS = 5
 DISCOUNT = 0.75
-EVIDENCE = 6
+EVIDENCE = 5
 SLICE_CHARS = 2_000_000
 EDGES = ".,;:!?\"'()"
 
 
-GRAMS = "size int, code long, history long, lower long, ordinary long, toxic long"
+COUNTS = ("ordinary", "toxic", "all_ordinary", "all_toxic")
+GRAMS = "size int, code long, history long, lower long, " + ", ".join(f"{c} long" for c in COUNTS)
 
 
 class Contrast(NamedTuple):
@@ -50,7 +51,7 @@ class Contrast(NamedTuple):
 
 
 class Phrases(NamedTuple):
-    """Codes for every word of some texts: of its stem, itself, and itself after one and two words (0: not there)."""
+    """Codes for every word of some texts: of its stem, itself, and itself after the word before (0: not there)."""
 
     codes: np.ndarray
     counts: np.ndarray
@@ -61,25 +62,23 @@ def _phrases(texts: list[str]) -> Phrases:
     bare = [w.strip(EDGES) or w for w in tokens.words]
     stems, words = (word_codes(w)[tokens.at] for w in ([w[:STEM_LETTERS] for w in bare], bare))
     place = np.arange(len(words)) - np.repeat(np.cumsum(tokens.counts) - tokens.counts, tokens.counts)
-    codes = [mixed(stems + BASE), words]
-    for back in (1, 2):
-        longer = mixed(codes[-1] * BASE + np.roll(words, back))
-        codes.append(np.where(place >= back, longer, np.uint64(0)))
-    return Phrases(np.stack(codes).view(np.int64), tokens.counts)
+    pairs = np.where(place > 0, mixed(words * BASE + np.roll(words, 1)), np.uint64(0))
+    return Phrases(np.stack([mixed(stems + BASE), words, pairs]).view(np.int64), tokens.counts)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Uses of every word and phrase by class, with what precedes it and what it passes on to."""
+    """Uses of every word and phrase by class, in texts not kept for checks and in all, with its history and what it passes on to."""
     for rows, some in text_slices(batches, SLICE_CHARS):
         found = _phrases(some)
         toxic = np.repeat(rows.column("toxic").to_numpy() == 1, found.counts)
-        stems, words, pairs, _ = found.codes
-        # Before a word comes its stem, before a pair's word the other one, before a triple's the pair of the others.
-        histories = (stems, np.roll(words, 1), np.roll(pairs, 1))
-        for size, (lower, codes, history) in enumerate(zip(found.codes, found.codes[1:], histories), 1):
+        fitted = np.repeat(~rows.column("check").to_numpy(zero_copy_only=False), found.counts)
+        stems, words, pairs = found.codes
+        # A word is drawn from its stem, a pair's second word from the first.
+        for size, lower, codes, history in ((1, stems, words, stems), (2, words, pairs, np.roll(words, 1))):
             there = np.flatnonzero(codes)
             distinct, first, place = np.unique(codes[there], return_index=True, return_inverse=True)
-            uses = [np.bincount(place, toxic[there] == c, len(distinct)).astype(np.int64) for c in (False, True)]
+            kinds = (~toxic & fitted, toxic & fitted, ~toxic, toxic)
+            uses = [np.bincount(place, kind[there], len(distinct)).astype(np.int64) for kind in kinds]
             columns = [np.full(len(distinct), size, np.int32), distinct, history[there][first], lower[there][first], *uses]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in GRAMS.split(", ")])
 
@@ -93,7 +92,7 @@ def _ratios(grams: DataFrame) -> DataFrame:
     Each class discounts what it has seen after a history and completes it by its
     chance one level below; a class that has not seen the history takes all from there.
     A word that only one ordinary text uses is left to its stem, a phrase used once to
-    its last words.
+    its last word.
     """
 
     def chances(level: DataFrame, lower: dict[str, Column], factor: dict[str, Column] | None = None) -> DataFrame:
@@ -113,7 +112,7 @@ def _ratios(grams: DataFrame) -> DataFrame:
     totals = {k: F.lit(whole[k]) for k in whole.asDict()}
     shared = F.col("spread") / totals["all"]
     levels = [chances(stems.withColumns({k: v for k, v in totals.items() if k != "all"}), dict.fromkeys(CLASSES, shared))]
-    for size in (1, 2, 3):
+    for size in (1, 2):
         below = levels[-1].withColumnRenamed("code", "lower")
         level = kept.where(F.col("size") == size).join(below, "lower")
         passed = {c: F.col(f"p_{c}") for c in CLASSES}
@@ -122,7 +121,7 @@ def _ratios(grams: DataFrame) -> DataFrame:
             levels.append(chances(level, dict.fromkeys(CLASSES, pooled), passed))
         else:
             levels.append(chances(level, passed))
-    every = levels[0].unionByName(levels[1]).unionByName(levels[2]).unionByName(levels[3])
+    every = levels[0].unionByName(levels[1]).unionByName(levels[2])
     return every.select("code", (F.log(F.col("p_toxic") + 1e-15) - F.log(F.col("p_ordinary") + 1e-15)).cast("float").alias("ratio"))
 
 
@@ -145,15 +144,12 @@ def fit_contrast(docs: DataFrame, labels: DataFrame, seed: int = 3) -> Contrast
     picked = staged(labels.where(draw < rate).select("doc_id", F.col("toxic").cast("int").alias("toxic"), check.alias("check")), "toxicity-labels")
     sample = staged(docs.select("doc_id", "text").join(picked, "doc_id"), "toxicity-sample")
 
-    def likelihoods(part: DataFrame) -> tuple[np.ndarray, np.ndarray] | None:
-        counted = part.select("text", "toxic").mapInArrow(_count, GRAMS).groupBy("size", "code", "history", "lower")
-        grams = staged(counted.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "toxicity-grams")
-        return None if grams.isEmpty() else _fetch(_ratios(grams))
-
-    fitted = likelihoods(sample.where("not check"))
-    if fitted is None:
+    counted = sample.select("text", "toxic", "check").mapInArrow(_count, GRAMS).groupBy("size", "code", "history", "lower")
+    grams = staged(counted.agg(*[F.sum(c).alias(c) for c in COUNTS]), "toxicity-grams")
+    part = grams.where("ordinary + toxic > 0").drop("all_ordinary", "all_toxic")
+    if part.isEmpty():
         return None
-    model = Contrast(*fitted, np.zeros(EVIDENCE))
+    model = Contrast(*_fetch(_ratios(part)), np.zeros(EVIDENCE))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +162,8 @@ def fit_contrast(docs: DataFrame, labels: DataFrame, seed: int = 3) -> Contrast
         return None
     truth = checks["toxic"].to_numpy()
     weight = np.where(truth == 1, max(1, sizes[1] / SAMPLE_DOCUMENTS), max(1, sizes[0] / SAMPLE_DOCUMENTS))
-    return Contrast(*likelihoods(sample), _calibrate(np.stack(checks["evidence"]), truth, weight / weight.sum()))
+    whole = grams.select("size", "code", "history", "lower", F.col("all_ordinary").alias("ordinary"), F.col("all_toxic").alias("toxic"))
+    return Contrast(*_fetch(_ratios(whole)), _calibrate(np.stack(checks["evidence"]), truth, weight / weight.sum()))
 
 
 def _calibrate(evidence: np.ndarray, truth: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -181,10 +178,10 @@ def _calibrate(evidence: np.ndarray, truth: np.ndarray, weight: np.ndarray) -> n
 
 
 def _evidence(model: Contrast, texts: list[str]) -> np.ndarray:
-    """Per text: one, the words' log-likelihood ratio over the text's length, and four sums over its root.
+    """Per text: one, the words' log-likelihood ratio over the text's length, and three sums over its root.
 
     These are the ratios of all words, of strong words only, and what the words before
-    them add to both.
+    them strongly add.
     """
     phrases = _phrases(texts)
     found = np.zeros((len(texts), EVIDENCE))
@@ -195,10 +192,10 @@ def _evidence(model: Contrast, texts: list[str]) -> np.ndarray:
             at = np.minimum(np.searchsorted(model.codes, codes[open_words]), len(model.codes) - 1)
             known = model.codes[at] == codes[open_words]
             open_words = open_words[known]
-            ratios[min(size, 2) :, open_words] = model.ratios[at[known]]
+            ratios[size:, open_words] = model.ratios[at[known]]
         _, words, whole = ratios
-        sums = np.zeros((len(words) + 1, 4))
-        np.cumsum(np.stack([words, np.maximum(words - 2, 0), whole - words, np.maximum(whole - words - 2, 0)], axis=1), axis=0, out=sums[1:])
+        sums = np.zeros((len(words) + 1, 3))
+        np.cumsum(np.stack([words, np.maximum(words - 2, 0), np.maximum(whole - words - 2, 0)], axis=1), axis=0, out=sums[1:])
         ends = np.cumsum(phrases.counts)
         total = sums[ends] - sums[ends - phrases.counts]
         length = np.maximum(phrases.counts, 1)
