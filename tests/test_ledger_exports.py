@@ -104,7 +104,7 @@ def test_quotes_anywhere_match_csv_module(spark):
     parts = ['"', '"', ",", "a", " ", "1", '""', "b", 'A 5" pipe']
     line = lambda: "".join(draw.choices(parts, k=draw.randrange(7)))
     start = lambda n: draw.choice([f"{n},A,3.5,2025-01-01,", f'{n},"', ""])
-    files = {f: [HEADER, *[start(n) + line() for n in range(draw.randrange(1, 15))]] for f in range(400)}
+    files = {f: [HEADER, *[start(n) + line() for n in range(draw.randrange(1, 15))]] for f in range(1000)}
     files[2000] = [HEADER, '7,A 5" pipe,3.5,2025-01-01,x', '8,B,1,2025-01-01,"y', 'z"']
     lines = made_up(spark, files)
     want_records, want_rejects = brute_force([tuple(r) for r in lines.collect()], set())
