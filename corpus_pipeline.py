@@ -35,7 +35,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, placed in windows of 2048."""
+    """Token ids of every document, placed in windows of 2048.
+
+    A row carries up to a window of ids, so the session's Arrow batches are made
+    shorter to keep them within a worker's memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return packing.pack_pieces(word_pieces.token_pieces(docs, tokenizer_path(), packing.WINDOW))
 
 
