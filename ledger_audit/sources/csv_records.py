@@ -15,11 +15,15 @@ rest of the file one field.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledger_audit.session import checkpoint_root
+
 # Text that reads as a missing value in any field: the empty field and these
 # tokens, compared exactly.
 NULL_TOKENS = (
@@ -98,6 +102,120 @@ def assemble_records(lines: DataFrame, file: str, chunk: str, position: str) ->
     return numbered.groupBy(file, "first").agg(F.concat_ws("\n", F.transform(in_order, lambda line: line["text"])).alias("text"))
 
 
+def _states(end0: np.ndarray, end1: np.ndarray, inside: bool) -> np.ndarray:
+    """Whether each line ends inside quotes, given its end for either state before it and the first line's state."""
+    turns = np.cumsum(end0 & ~end1)
+    fixed = np.maximum.accumulate(np.where(end0 == end1, np.arange(len(end0)), -1))
+    since = np.where(fixed >= 0, end0[fixed] + turns - turns[fixed], turns + inside)
+    return since % 2 == 1
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+    """A batch's rows by file and split."""
+    file, block = (batch.column(c).to_numpy() for c in ("file", "block"))
+    edges = np.flatnonzero(np.r_[True, (np.diff(file) != 0) | (np.diff(block) != 0), True]) if len(file) else [0]
+    for a, b in zip(edges[:-1], edges[1:]):
+        yield (int(file[a]), int(block[a])), batch.slice(a, b - a)
+
+
+def _ends(rows: pa.RecordBatch, inside: bool) -> np.ndarray:
+    return _states(*(rows.column(c).to_numpy(zero_copy_only=False) for c in ("end0", "end1")), inside)
+
+
+def _follow_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every split's end for either state before it."""
+    ends: dict[tuple[int, int], tuple[bool, bool]] = {}
+    for batch in batches:
+        for split, rows in _runs(batch):
+            ends[split] = tuple(bool(_ends(rows, start)[-1]) for start in ends.get(split, (False, True)))
+    found = [{"file": f, "block": b, "end0": e[0], "end1": e[1]} for (f, b), e in ends.items()]
+    if found:
+        yield pa.RecordBatch.from_pylist(found)
+
+
+def _cut(heads: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Joins each split's lines to records; with ``heads``, only the lines before its first record.
+
+    ``unended`` marks what goes on in the next split.
+    """
+
+    def rows_of(split: tuple[int, int], texts: list[str], top: bool, unended: bool) -> pa.RecordBatch:
+        n = len(texts)
+        flags = [pa.array([top] + [False] * (n - 1)), pa.array([unended] * n)]
+        columns = [pa.array([value] * n, pa.int64()) for value in split]
+        return pa.RecordBatch.from_arrays([*columns, *flags, pa.array(texts, pa.string())], ["file", "block", "top", "unended", "text"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, inside, started, first, held = None, False, False, True, []
+        for batch in batches:
+            for split, rows in _runs(batch):
+                if split != now:
+                    if held:
+                        yield rows_of(now, ["\n".join(held)], first and now[1] == 0, True)
+                    now, inside, first, held = split, rows.column("inside")[0].as_py(), True, []
+                    started = not inside
+                if heads and started:
+                    continue
+                after = _ends(rows, inside)
+                starts = np.flatnonzero(~np.r_[inside, after[:-1]])
+                inside = bool(after[-1])
+                texts = rows.column("text").to_pylist()
+                lead = starts[0] if len(starts) else len(texts)
+                if heads or started:
+                    held += texts[:lead]
+                closed = len(starts) > 0 or not inside
+                if heads:
+                    if closed:
+                        yield rows_of(split, ["\n".join(held)], False, False)
+                        started, held = True, []
+                    continue
+                records = ["\n".join(held)] if held and closed else []
+                held = [] if closed else held
+                started = started or closed
+                stops = np.r_[starts[1:], len(texts)][: len(starts)]
+                records += [texts[a] if b - a == 1 else "\n".join(texts[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
+                if inside and len(starts):
+                    records.pop()
+                    held = texts[starts[-1] :]
+                if records:
+                    yield rows_of(split, records, first and split[1] == 0, False)
+                    first = False
+        if held:
+            yield rows_of(now, ["\n".join(held)], first and now[1] == 0, True)
+
+    return cut
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of all CSV files at ``path`` in order, as ``text``; ``top`` marks the first of each file.
+
+    Every split of a file is read by a task of its own and no line is shuffled. Only
+    a record that goes on in the next split is put together afterwards.
+    """
+    text = F.col("text")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("text")
+    )
+    lines = lines.withColumns({"end0": ends_inside(text), "end1": ends_inside(F.concat(F.lit('"'), text))})
+    splits = lines.drop("text").mapInArrow(_follow_splits, "file long, block long, end0 boolean, end1 boolean")
+    checkpoint_root(spark)
+    splits = _follow(splits, ["file"], "block").select("file", "block", F.col("before0").alias("inside")).checkpoint(eager=True)
+    placed = lines.join(F.broadcast(splits), ["file", "block"])
+    schema = "file long, block long, top boolean, unended boolean, text string"
+    records = placed.mapInArrow(_cut(heads=False), schema)
+    if splits.where("inside").isEmpty():
+        return records.select("top", "text")
+    heads = placed.where("inside").mapInArrow(_cut(heads=True), schema).select("file", "block", "unended", "text")
+    rows = splits.join(heads, ["file", "block"], "left")
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    opener = F.last(F.when(~F.coalesce("unended", F.lit(False)), F.col("block")), ignorenulls=True).over(before)
+    parts = rows.withColumn("opener", opener).where("inside").groupBy("file", F.col("opener").alias("block"))
+    in_order = F.array_sort(F.collect_list(F.struct("block", "text")))
+    rest = parts.agg(F.concat_ws("\n", F.transform(in_order, lambda part: part["text"])).alias("rest")).withColumn("unended", F.lit(True))
+    joined = records.join(F.broadcast(rest), ["file", "block", "unended"], "left")
+    return joined.select("top", F.concat_ws("\n", "text", "rest").alias("text"))
+
+
 def ends_inside(text: Column) -> Column:
     """Whether text that starts outside quotes ends inside a quoted field."""
     return F.contains(text, F.lit('"')) & text.rlike(_ENDS_INSIDE)

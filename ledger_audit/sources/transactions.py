@@ -6,10 +6,10 @@ fields hold newlines; a single large file is shared by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_audit.sources.csv_records import INTEGER, NUMBER, assemble_records, ends_inside, fields_of, is_blank
+from ledger_audit.sources.csv_records import INTEGER, NUMBER, ends_inside, fields_of, is_blank, read_records
 
 # Columns with a type of their own, and the text that it accepts; all others are text.
 TYPED = {"invoice_id": ("long", INTEGER), "amount": ("double", NUMBER)}
@@ -29,28 +29,18 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     is not a number, at a quoted field that never ends and at a file with another
     header. A path without files is an error at once.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("text"),
-    )
-    top = lines.where("block = 0").first()
+    top = spark.read.option("lineSep", "\n").text(path).where("_metadata.file_block_start = 0").first()
     if top is None:
         raise ValueError(f"no header line in {path}")
-    header = top["text"].removesuffix("\r")
+    header = top["value"].removesuffix("\r")
     names = spark.range(1).select(fields_of(F.lit(header))).first()[0]
 
-    # A line's place: the split it lies in, and its number there.
-    number = F.row_number().over(Window.partitionBy("file", "block").orderBy("row"))
-    placed = lines.select("file", "block", F.struct("block", number.alias("number")).alias("place"), "text")
-    records = assemble_records(placed, "file", "block", "place").select("first", F.regexp_replace("text", r"\r\z", "").alias("text"))
+    records = read_records(spark, path).withColumn("text", F.regexp_replace("text", r"\r\z", ""))
     fields = records.withColumn("fields", fields_of(F.col("text")))
     value = {name: F.get("fields", F.lit(i)) for i, name in enumerate(names)}
 
     text = F.col("text")
-    is_top = (F.col("first.block") == 0) & (F.col("first.number") == 1)
-    checked = F.when(is_top, F.when(text == header, False).otherwise(_stop("file with another header", text)))
+    checked = F.when(F.col("top"), F.when(text == header, False).otherwise(_stop("file with another header", text)))
     checked = checked.when(is_blank(text), False).when(ends_inside(text), _stop("quoted field never ends", text))
     checked = checked.when(F.size("fields") > len(names), _stop("record has more fields than the header", text))
     for name, (kind, pattern) in TYPED.items():
