@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledger_audit.functions.columns import amount_value, require_columns, quoted
 from ledger_audit.functions.draws import uniform_draw
 from ledger_audit.operators.faults import inject_missing
-from ledger_audit.operators.rules import duplicate_keys
+from ledger_audit.operators.rules import duplicate_keys, stored
 
 FEATURES = (
     "log_abs_amount",
@@ -77,7 +77,8 @@ def invoice_features(df: DataFrame) -> DataFrame:
         .withColumnRenamed("vendor", "_f_vendor")
     )
     keys = duplicate_keys(df)
-    base = df.withColumn("_a_amount", amt)
+    # Worked out before the joins, so that training need not shuffle the texts.
+    base = df.withColumns({"_a_amount": amt, "_f_undescribed": F.col("description").isNull().cast("double")})
     joined = base.join(vendors, F.col("vendor") == F.col("_f_vendor"), "left")
     cond = (
         joined["vendor"].eqNullSafe(keys["_k_vendor"])
@@ -97,7 +98,7 @@ def invoice_features(df: DataFrame) -> DataFrame:
         ),
         "log_vendor_rows": F.log1p(F.coalesce(F.col("_f_rows"), F.lit(0)).cast("double")),
         "log_key_rows": F.log1p(F.coalesce(F.col("_k_rows"), F.lit(1)).cast("double")),
-        "description_missing": F.col("description").isNull().cast("double"),
+        "description_missing": F.col("_f_undescribed"),
         "vendor_missing": F.col("vendor").isNull().cast("double"),
         "date_missing": F.col("date").isNull().cast("double"),
         "load_delay_days": F.coalesce(
@@ -133,6 +134,8 @@ def train_fraud_model(df: DataFrame, *, seed: int = 42, held_out: float = 0.2) -
     """
     data = invoice_features(plant_shares(df, seed)).withColumnRenamed("_planted", "label")
     data = data.where((F.col("label") == 1) | (F.col("log_key_rows") <= F.log1p(F.lit(1.0))))
+    # Scaling, fitting and the test all read the features; they are joined once.
+    data = stored(data.select("invoice_id", "label", *FEATURES), "fraud-features")
     side = uniform_draw(seed, "model_split", "invoice_id")
     train = data.where(side >= F.lit(held_out))
     test = data.where(side < F.lit(held_out))

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_audit.session import checkpoint_root
+from ledger_audit.session import checkpoint_root, scratch_path
 from ledger_audit.functions.columns import (
     AMOUNT_DEVIATION,
     ANOMALY,
@@ -263,6 +263,17 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once into Parquet files under the working folder.
+
+    These take a fraction of a checkpoint's space, which counts for tables as long as the
+    ledger, and a later step reads only the columns it needs.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checked_broadcast(df: DataFrame, limit: int) -> DataFrame:
     """``df`` written once and counted; marked for broadcast when it has at most ``limit`` rows.
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from ledger_audit.operators import model as model_code
 from ledger_audit.operators.faults import seed_faults
 from ledger_audit.operators.model import FEATURES, invoice_features, train_fraud_model
+from ledger_audit.operators.rules import stored
 from tests.conftest import data_dir
 
 
@@ -31,3 +33,10 @@ def test_every_fault_stands_out_on_a_larger_ledger(spark):
     scored = train_fraud_model(df).score(seeded).groupBy(F.coalesce("fault", F.lit("none")).alias("fault"))
     medians = dict(scored.agg(F.percentile_approx("risk_score", 0.5)).collect())
     assert all(medians[kind] > 10 * medians["none"] for kind in ("missing", "duplicate", "outlier"))
+
+
+def test_features_are_joined_once_for_training(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(model_code, "stored", lambda df, purpose: kept.append(stored(df, purpose)) or kept[-1])
+    train_fraud_model(spark.read.parquet(f"{data_dir('sf0.01')}/invoices.parquet"))
+    assert [df.columns for df in kept] == [["invoice_id", "label", *FEATURES]]
