@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledger_audit.sources.csv_records import read_records
+
 _log = logging.getLogger(__name__)
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -33,7 +35,6 @@ WRITE_OPTIONS = {
 }
 
 READ_OPTIONS = {
-    "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
@@ -94,8 +95,13 @@ def write_report(report: DataFrame, path: str, *, single_file: bool = True) -> s
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a written report back with ``schema``; empty text reads as null."""
-    df = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    """Read a written report back in its order with ``schema``; empty text reads as null.
+
+    One file is shared by many tasks, also where quoted fields hold newlines.
+    """
+    nullable = T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])
+    record = F.from_csv("text", nullable.toDDL(), READ_OPTIONS)
+    df = read_records(spark, path).where("not top").select(record.alias("record")).select("record.*")
     cols = [
         F.when(F.col(f.name) == "", F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType)
