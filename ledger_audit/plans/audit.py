@@ -1,7 +1,7 @@
 """End-to-end audit runs that write their outputs.
 
 A run reads a ledger, applies the five rules once (one annotated pass whose
-findings are checkpointed, so the report and its summary tables do not
+findings are stored, so the report and its summary tables do not
 re-run the rules), writes the report as ordered, headed CSV parts when it has rows
 and writes each chart table as Parquet under the output folder.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledger_audit import operators as ops
 from ledger_audit.functions.columns import INVOICE_FIELDS, require_columns, valid_day
 from ledger_audit.operators.report import findings, report_order, sort_report
-from ledger_audit.operators.rules import AuditContext, AuditSettings, settled
+from ledger_audit.operators.rules import AuditContext, AuditSettings, settled, stored
 from ledger_audit.session import checkpoint_root, scratch_path
 from ledger_audit.sources.ledger_exports import FIELDS, LedgerLoad, load_exports
 from ledger_audit.sources.report_csv import read_report_csv, write_report
@@ -67,8 +67,8 @@ def run_audit(
     require_columns(df, INVOICE_FIELDS)
     checkpoint_root(df.sparkSession)
     ctx = AuditContext(df, settings)
-    found = findings(ctx.annotate(), ctx.df.columns).checkpoint(eager=True)
-    report = sort_report(found, tiebreak)
+    found = stored(findings(ctx.annotate(), ctx.df.columns), "findings")
+    report = settled(sort_report(found, tiebreak))  # sorted once, for the file and for the caller
     run = AuditRun(report=report)
     run.written["report"] = write_report(report, f"{out_dir}/{REPORT_FILE}", single_file=False)
     run.written["vendor_frequency"] = _write_table(ops.vendor_frequency(df), f"{out_dir}/vendor_frequency")
