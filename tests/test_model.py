@@ -38,5 +38,6 @@ def test_every_fault_stands_out_on_a_larger_ledger(spark):
 def test_features_are_joined_once_for_training(spark, monkeypatch):
     kept = []
     monkeypatch.setattr(model_code, "stored", lambda df, purpose: kept.append(stored(df, purpose)) or kept[-1])
-    train_fraud_model(spark.read.parquet(f"{data_dir('sf0.01')}/invoices.parquet"))
+    columns = ["id AS invoice_id", "concat('v', id % 9) AS vendor", "double(id) AS amount", "'2025-01-02' AS date"]
+    train_fraud_model(spark.range(3000).selectExpr(*columns, "'x' AS description", "timestamp'2025-01-03' AS loaded_at"))
     assert [df.columns for df in kept] == [["invoice_id", "label", *FEATURES]]
