@@ -1,9 +1,11 @@
 """Packed windows: exact ids, gapless offsets and little padding."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -34,6 +36,21 @@ def test_pieces_hold_the_tokenizers_ids(documents):
         assert pieces[i] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
+def test_workers_let_go_of_ids_handed_over(documents, monkeypatch):
+    docs = documents([""])
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, function, schema: function)
+    cut = word_pieces.token_pieces(docs, tokenizer_path())
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(20), "text": ["word " * 5000] * 20})
+    size = sum(len(ids) for out in cut(iter([batch])) for ids in out.column("ids").to_pylist())
+    tracemalloc.start()
+    try:
+        for _ in range(10):
+            assert sum(out.num_rows for out in cut(iter([batch]))) > 20
+        assert tracemalloc.get_traced_memory()[0] < size
+    finally:
+        tracemalloc.stop()
+
+
 def test_windows_are_gapless_and_nearly_full(spark):
     draw = random.Random(5)
     lengths = [min(2048, int(draw.lognormvariate(6, 1)) + 1) for _ in range(9000)] + [1] * 3000
